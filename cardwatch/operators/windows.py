@@ -174,13 +174,20 @@ def _add_with_prefix_sums(
         Window.unboundedPreceding, Window.currentRow
     )
     running = events.select(
-        kn, kv, "__b", "__tag", "w", *[F.sum(m).over(in_bucket).alias(m) for m in measures]
+        kn,
+        kv,
+        "__b",
+        "__tag",
+        "w",
+        *[F.col(m).alias(f"__d{m}") for m in measures],
+        *[F.sum(m).over(in_bucket).alias(m) for m in measures],
     )
 
     # Totals of all earlier buckets of the key: at most one row per bucket, bounded by
-    # the time span, not by the number of rows.
+    # the time span, not by the number of rows.  Grouping on the window's own
+    # partitioning keys needs no further shuffle.
     earlier = Window.partitionBy(kn, kv).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    bucket_totals = events.groupBy(kn, kv, "__b").agg(*[F.sum(m).alias(m) for m in measures])
+    bucket_totals = running.groupBy(kn, kv, "__b").agg(*[F.sum(f"__d{m}").alias(m) for m in measures])
     prefixes = bucket_totals.select(
         kn, kv, "__b", *[F.coalesce(F.sum(m).over(earlier), zero).alias(f"__p{m}") for m in measures]
     )
