@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.time import night_flag, weekend_flag
-from cardwatch.operators.windows import DEFAULT_BUCKET_SECONDS, Trailing, add_trailing
+from cardwatch.operators.windows import DEFAULT_BUCKET_SECONDS, Trailing, add_trailing_many
 from cardwatch.schema import (
     AMOUNT,
     CUSTOMER_KEY,
@@ -63,9 +63,12 @@ def extract_features(
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Nine transaction columns in, the 23-column feature table out, one row per input row."""
-    out = add_calendar_flags(tx.select(*TX_NAMES))
-    out = add_trailing(out, CUSTOMER_KEY, customer_specs(amount_scale), strategy=strategy, bucket_seconds=bucket_seconds)
-    out = add_trailing(out, TERMINAL_KEY, terminal_specs(), strategy=strategy, bucket_seconds=bucket_seconds)
+    out = add_trailing_many(
+        add_calendar_flags(tx.select(*TX_NAMES)),
+        [(CUSTOMER_KEY, customer_specs(amount_scale)), (TERMINAL_KEY, terminal_specs())],
+        strategy=strategy,
+        bucket_seconds=bucket_seconds,
+    )
     return out.select(*FEATURE_TABLE_NAMES)
 
 
@@ -92,7 +95,9 @@ def extract_features_with_lookback(
     if start is not None:
         hist = hist.filter(F.col(TIME).isNull() | (F.col(TIME) >= F.timestamp_seconds(F.lit(start - lookback_seconds))))
     both = new_part.unionByName(hist)
-    out = add_calendar_flags(both)
-    out = add_trailing(out, CUSTOMER_KEY, customer_specs(amount_scale), strategy=strategy)
-    out = add_trailing(out, TERMINAL_KEY, terminal_specs(), strategy=strategy)
+    out = add_trailing_many(
+        add_calendar_flags(both),
+        [(CUSTOMER_KEY, customer_specs(amount_scale)), (TERMINAL_KEY, terminal_specs())],
+        strategy=strategy,
+    )
     return out.filter(F.col(marker)).select(*FEATURE_TABLE_NAMES)

@@ -96,13 +96,39 @@ def add_trailing(
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Return ``df`` with one added column per spec, computed over ``key``'s trailing frames."""
+    return add_trailing_many(df, [(key, specs)], time_col=time_col, strategy=strategy, bucket_seconds=bucket_seconds)
+
+
+def add_trailing_many(
+    df: DataFrame,
+    groups: Sequence[tuple[str, Sequence[Trailing]]],
+    *,
+    time_col: str = TIME,
+    strategy: str = "prefix",
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Add trailing columns for several keys at once, e.g. customer and terminal windows.
+
+    With the prefix strategy every key's statistics are computed from ``df``
+    itself and then joined to it, one equi-join per key, so no key's work is
+    repeated inside another's.
+    """
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown strategy {strategy!r}; choose one of {STRATEGIES}")
-    if not specs:
+    groups = [(k, list(sp)) for k, sp in groups if sp]
+    if not groups:
         return df
     if strategy == "window":
-        return _add_with_range_frames(df, key, specs, time_col)
-    return _add_with_prefix_sums(df, key, specs, time_col, bucket_seconds)
+        out = df
+        for key, specs in groups:
+            out = _add_with_range_frames(out, key, specs, time_col)
+        return out
+    names = [s.name for _, specs in groups for s in specs]
+    out = df
+    for key, specs in groups:
+        stats = trailing_stats(df, key, specs, time_col=time_col, bucket_seconds=bucket_seconds)
+        out = _address(out, key, time_col).join(stats, list(_ADDRESS)).drop(*_ADDRESS)
+    return out.select(*df.columns, *names)
 
 
 def _add_with_range_frames(df: DataFrame, key: str, specs: Sequence[Trailing], time_col: str) -> DataFrame:
@@ -118,18 +144,13 @@ def _add_with_range_frames(df: DataFrame, key: str, specs: Sequence[Trailing], t
     return df.withColumns(cols)
 
 
-def _add_with_prefix_sums(
-    df: DataFrame, key: str, specs: Sequence[Trailing], time_col: str, bucket_seconds: int
-) -> DataFrame:
-    if bucket_seconds <= 0:
-        raise ValueError("bucket_seconds must be positive")
-    lengths = sorted({s.seconds for s in specs})
-    values = sorted({(s.value, s.scale) for s in specs if s.value is not None})
+_ADDRESS = ("__key_null", "__key", "__sec_null", "__sec")
 
-    # Null keys and null seconds are carried as (flag, coalesced value) pairs so
-    # that every grouping and join below is a plain equi-join.
-    kn, kv, sn, sv = "__key_null", "__key", "__sec_null", "__sec"
-    addressed = df.withColumns(
+
+def _address(df: DataFrame, key: str, time_col: str) -> DataFrame:
+    """Add the (key null?, key, second null?, second) address used to join statistics back."""
+    kn, kv, sn, sv = _ADDRESS
+    return df.withColumns(
         {
             kn: F.col(key).isNull(),
             kv: F.coalesce(F.col(key).cast("bigint"), F.lit(0).cast("bigint")),
@@ -138,6 +159,30 @@ def _add_with_prefix_sums(
         }
     )
 
+
+def trailing_stats(
+    df: DataFrame,
+    key: str,
+    specs: Sequence[Trailing],
+    *,
+    time_col: str = TIME,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """One row per (key, second) present in ``df`` with every spec's value, by prefix sums.
+
+    Rows are keyed by the address columns ``__key_null, __key, __sec_null,
+    __sec``; join them to rows carrying the same address.
+    """
+    if bucket_seconds <= 0:
+        raise ValueError("bucket_seconds must be positive")
+    lengths = sorted({s.seconds for s in specs})
+    values = sorted({(s.value, s.scale) for s in specs if s.value is not None})
+
+    # Null keys and null seconds are carried as (flag, coalesced value) pairs so
+    # that every grouping and join below is a plain equi-join.
+    kn, kv, sn, sv = _ADDRESS
+    addressed = _address(df, key, time_col)
+
     # Measures per (key, second): row count, and per value its non-null count and sum.
     measures = ["__n"]
     aggs = [F.count(F.lit(1)).alias("__n")]
@@ -150,13 +195,9 @@ def _add_with_prefix_sums(
         measures += [f"__c{i}", f"__x{i}"]
     points = addressed.groupBy(kn, kv, sn, sv).agg(*aggs)
 
-    # A null-time row's frame is its key's whole null-time group, for every length.
-    untimed = points.filter(F.col(sn)).select(
-        kn, kv, sn, sv, *[F.col(m).alias(f"{m}@{n}") for n in lengths for m in measures]
-    )
-
-    # One data event per point, one probe per point and length at s - n - 1.
-    timed = points.filter(~F.col(sn))
+    # One data event per point, one probe per point and length at s - n - 1.  Null-time
+    # points (second 0, flag set) form groups of their own: their probes find nothing
+    # before them, so their frame is their key's null-time group, for every length.
     zero = F.lit(0).cast("bigint")
     events_array = [F.struct(F.col(sv).alias("t"), F.lit(-1).alias("w"), *[F.col(m).alias(m) for m in measures])]
     for n in lengths:
@@ -164,18 +205,19 @@ def _add_with_prefix_sums(
             F.struct((F.col(sv) - F.lit(n + 1)).alias("t"), F.lit(n).alias("w"), *[zero.alias(m) for m in measures])
         )
     events = (
-        timed.select(kn, kv, F.col(sv).alias("__tag"), F.explode(F.array(*events_array)).alias("e"))
-        .select(kn, kv, "__tag", "e.*")
+        points.select(kn, kv, sn, F.col(sv).alias("__tag"), F.explode(F.array(*events_array)).alias("e"))
+        .select(kn, kv, sn, "__tag", "e.*")
         .withColumn("__b", F.floor(F.col("t") / F.lit(bucket_seconds)))
     )
 
     # Running totals inside each (key, bucket); data sorts before probes of the same second.
-    in_bucket = Window.partitionBy(kn, kv, "__b").orderBy("t", "w").rowsBetween(
+    in_bucket = Window.partitionBy(kn, kv, sn, "__b").orderBy("t", "w").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     running = events.select(
         kn,
         kv,
+        sn,
         "__b",
         "__tag",
         "w",
@@ -186,27 +228,26 @@ def _add_with_prefix_sums(
     # Totals of all earlier buckets of the key: at most one row per bucket, bounded by
     # the time span, not by the number of rows.  Grouping on the window's own
     # partitioning keys needs no further shuffle.
-    earlier = Window.partitionBy(kn, kv).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    bucket_totals = running.groupBy(kn, kv, "__b").agg(*[F.sum(f"__d{m}").alias(m) for m in measures])
+    earlier = Window.partitionBy(kn, kv, sn).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    bucket_totals = running.groupBy(kn, kv, sn, "__b").agg(*[F.sum(f"__d{m}").alias(m) for m in measures])
     prefixes = bucket_totals.select(
-        kn, kv, "__b", *[F.coalesce(F.sum(m).over(earlier), zero).alias(f"__p{m}") for m in measures]
+        kn, kv, sn, "__b", *[F.coalesce(F.sum(m).over(earlier), zero).alias(f"__p{m}") for m in measures]
     )
 
-    cumulative = running.join(prefixes, [kn, kv, "__b"]).select(
-        kn, kv, "__tag", "w", *[(F.col(m) + F.col(f"__p{m}")).alias(m) for m in measures]
+    cumulative = running.join(prefixes, [kn, kv, sn, "__b"]).select(
+        kn, kv, sn, "__tag", "w", *[(F.col(m) + F.col(f"__p{m}")).alias(m) for m in measures]
     )
     ends = [-1] + lengths
-    per_point = cumulative.groupBy(kn, kv, "__tag").agg(
+    per_point = cumulative.groupBy(kn, kv, sn, "__tag").agg(
         *[F.sum(F.when(F.col("w") == e, F.col(m))).alias(f"{m}#{e}") for e in ends for m in measures]
     )
-    windowed = per_point.select(
+    stats = per_point.select(
         kn,
         kv,
-        F.lit(False).alias(sn),
+        sn,
         F.col("__tag").alias(sv),
         *[(F.col(f"{m}#-1") - F.col(f"{m}#{n}")).alias(f"{m}@{n}") for n in lengths for m in measures],
     )
-    stats = windowed.unionByName(untimed)
 
     out_cols = {}
     for spec in specs:
@@ -217,9 +258,7 @@ def _add_with_prefix_sums(
             out_cols[spec.name] = _mean(
                 F.col(f"__x{i}@{spec.seconds}"), F.col(f"__c{i}@{spec.seconds}"), spec.scale
             )
-    stats = stats.select(kn, kv, sn, sv, *[c.alias(name) for name, c in out_cols.items()])
-    joined = addressed.join(stats, [kn, kv, sn, sv])
-    return joined.select(*df.columns, *out_cols.keys())
+    return stats.select(kn, kv, sn, sv, *[c.alias(name) for name, c in out_cols.items()])
 
 
 def rolling_count(
