@@ -111,12 +111,20 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield conform_frame(frame, path)
 
 
-def decode_files(files: DataFrame) -> DataFrame:
-    """One row per record of each file in ``files`` (``path``, ``content``), tagged with ``source_file``."""
-    return files.select("path", "content").mapInPandas(_decode_batches, RAW_TX_SCHEMA)
+def decode_files(files: DataFrame, partitions: int | None = None) -> DataFrame:
+    """One row per record of each file in ``files`` (``path``, ``content``), tagged with ``source_file``.
+
+    Spark packs many small files into one scan task.  ``partitions`` spreads
+    the files over that many tasks before decoding (a shuffle of their bytes),
+    which pays off when decoding, not reading, is the slow part.
+    """
+    files = files.select("path", "content")
+    if partitions:
+        files = files.repartition(partitions, "path")
+    return files.mapInPandas(_decode_batches, RAW_TX_SCHEMA)
 
 
-def read_upload_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+def read_upload_files(spark: SparkSession, root: str, pattern: str, partitions: int | None = None) -> DataFrame:
     """Decode every file under ``root`` whose relative path matches the glob ``pattern``.
 
     File names are filtered while listing (``pathGlobFilter`` on the last path
@@ -134,4 +142,4 @@ def read_upload_files(spark: SparkSession, root: str, pattern: str) -> DataFrame
     )
     prefix = base.split("://")[-1] + "/"
     raw = raw.withColumn("path", F.substring_index(F.col("path"), prefix, -1))
-    return decode_files(raw.filter(F.col("path").rlike(glob_to_regex(pattern))))
+    return decode_files(raw.filter(F.col("path").rlike(glob_to_regex(pattern))), partitions)

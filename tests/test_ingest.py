@@ -65,6 +65,8 @@ def test_pickled_frames_decode_to_typed_rows(spark, scratch):
     }
     by_id = {r["TRANSACTION_ID"]: r for r in got}
     assert by_id[6]["TX_DATETIME"].microsecond == 100000
+    spread = read_upload_files(spark, scratch, "raw/transactions/*/upload-*/*.pkl", partitions=4)
+    assert sorted(r["TRANSACTION_ID"] for r in spread.collect()) == list(range(1, 12))
     listed = list_files(spark, scratch).collect()
     assert len(listed) == 7  # six day files and the empty upload
 
