@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.operators.routing import distinct_replies
 from cardwatch.plans import datasets
 from cardwatch.plans.models import fit_on_history
 from cardwatch.schema import MESSAGE_SCHEMA
@@ -51,10 +52,31 @@ def read_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{work}/messages")
 
 
+def reply_lookup(spark: SparkSession, replies: DataFrame, work: str) -> DataFrame:
+    """The endpoint's replies, one per message, stored once as a table bucketed by message id.
+
+    Every micro-batch joins against it; deduplicating once and bucketing means
+    a batch shuffles only its own messages, never the whole reply table.
+    """
+    name = f"reply_lookup_{uuid.uuid4().hex[:12]}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (
+        distinct_replies(replies)
+        .write.mode("overwrite")
+        .format("parquet")
+        .option("path", f"{work}/reply-lookup")
+        .bucketBy(buckets, "message_id")
+        .sortBy("message_id")
+        .saveAsTable(name)
+    )
+    return spark.table(name)
+
+
 def run_endpoint_inference(spark: SparkSession, stream: DataFrame, replies: DataFrame, work: str) -> inference.Sinks:
     """Route a message stream by the endpoint's replies until the topic is drained."""
     sinks = new_sinks(spark, work)
-    query = inference.start(inference.route_with_replies(stream, replies), sinks, f"{work}/checkpoint")
+    lookup = reply_lookup(spark, replies, work)
+    query = inference.start(inference.route_with_replies(stream, lookup), sinks, f"{work}/checkpoint")
     query.awaitTermination()
     return sinks
 
