@@ -46,10 +46,6 @@ def encode_transactions(tx: DataFrame) -> DataFrame:
     return shaped.select("TRANSACTION_ID", json_payload(shaped.columns).alias("payload"))
 
 
-def encode_wire_rows(wire: DataFrame) -> Column:
-    return json_payload(WIRE_NAMES)
-
-
 # Model features are read as doubles so that any JSON number (integer or not) is
 # accepted and a string, boolean or null is not.  The other fields keep their types.
 _DECODE_FIELDS: list[tuple[str, T.DataType]] = [

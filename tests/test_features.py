@@ -167,3 +167,12 @@ def test_feature_plan_stays_in_the_jvm(spark):
     df = spark.createDataFrame(GOLDEN, TX_SCHEMA)
     plan = extract_features(df)._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_a_hot_key_is_split_over_bucket_partitions(spark):
+    df = spark.createDataFrame(GOLDEN, TX_SCHEMA)
+    plan = extract_features(df)._jdf.queryExecution().executedPlan().toString()
+    # Running totals are partitioned by (key, null flag, bucket), never by the key alone over raw rows.
+    assert "__b" in plan
+    windows = [line for line in plan.splitlines() if "windowspecdefinition(" in line]
+    assert windows and all("__b" in line for line in windows)

@@ -117,3 +117,11 @@ def test_json_keeps_nulls(spark):
     df = spark.createDataFrame([(1, None, None, None, None, None, None, None, None)], TX_SCHEMA)
     payload = json.loads(encode_transactions(df).select(F.col("payload")).first()[0])
     assert len(payload) == 9 and all(v is None for k, v in payload.items() if k != "TRANSACTION_ID")
+
+
+def test_routing_plan_stays_in_the_jvm(spark):
+    t = datetime(2025, 12, 1, tzinfo=UTC)
+    msgs = spark.createDataFrame([(1, t, json.dumps(GOOD).encode())], MESSAGE_SCHEMA)
+    replies = spark.createDataFrame([(1, t, "ok", 0.7)], REPLY_SCHEMA)
+    plan = routed_messages(msgs, replies)._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan

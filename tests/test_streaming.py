@@ -2,7 +2,6 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from cardwatch.plans import messages, streams
 from cardwatch.plans.datasets import table
