@@ -125,3 +125,26 @@ def test_routing_plan_stays_in_the_jvm(spark):
     replies = spark.createDataFrame([(1, t, "ok", 0.7)], REPLY_SCHEMA)
     plan = routed_messages(msgs, replies)._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_published_files_hold_contiguous_runs_in_send_order(spark, scratch):
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+
+    from cardwatch.operators.features import extract_features
+    from cardwatch.plans.messages import publish_features
+
+    rows = GOLDEN * 3 + [(90 + i, None, 1, 1, 5.0, None, None, 0, 0) for i in range(4)]
+    feats = extract_features(spark.createDataFrame(rows, TX_SCHEMA).repartition(5))
+    topic = os.path.join(scratch, "topic")
+    sent = publish_features(spark, feats, topic)
+    assert sorted(r["seq"] for r in sent.collect()) == list(range(1, len(rows) + 1))
+    ids = []
+    for path in sorted(glob.glob(os.path.join(topic, "part-*.parquet"))):
+        ids += pq.read_table(path, columns=["message_id"]).column("message_id").to_pylist()
+    assert ids == list(range(1, len(rows) + 1))
+    first = [json.loads(r["payload"]) for r in sent.orderBy("seq").limit(4).collect()]
+    assert all(p["TX_DATETIME"] is None for p in first)
+    assert list(first[0].keys())[-1] == "TX_DATETIME" and len(first[0]) == 23
