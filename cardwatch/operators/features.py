@@ -43,10 +43,19 @@ def customer_specs(amount_scale: int = AMOUNT_SCALE) -> list[Trailing]:
     return specs
 
 
-def terminal_specs() -> list[Trailing]:
+def terminal_specs(label_delay_seconds: int = 0) -> list[Trailing]:
+    """Terminal risk and count specs.
+
+    With ``label_delay_seconds`` the risk frame ends that long before the
+    transaction, so a row's own label (and any label not yet known when it is
+    scored) stays out; an empty delayed frame has risk 0.
+    """
     specs = []
     for days, seconds in WINDOW_DAYS.items():
-        specs.append(Trailing(terminal_risk_name(days), seconds, LABEL))
+        if label_delay_seconds:
+            specs.append(Trailing(terminal_risk_name(days), seconds, LABEL, delay=label_delay_seconds, empty_value=0.0))
+        else:
+            specs.append(Trailing(terminal_risk_name(days), seconds, LABEL))
         specs.append(Trailing(terminal_count_name(days), seconds))
     return specs
 
@@ -61,11 +70,17 @@ def extract_features(
     strategy: str = "prefix",
     amount_scale: int = AMOUNT_SCALE,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    label_delay_seconds: int = 0,
 ) -> DataFrame:
-    """Nine transaction columns in, the 23-column feature table out, one row per input row."""
+    """Nine transaction columns in, the 23-column feature table out, one row per input row.
+
+    By default the terminal risk includes each row's own label, as the
+    training features are defined; ``label_delay_seconds`` leaves recent
+    labels out instead.
+    """
     out = add_trailing_many(
         add_calendar_flags(tx.select(*TX_NAMES)),
-        [(CUSTOMER_KEY, customer_specs(amount_scale)), (TERMINAL_KEY, terminal_specs())],
+        [(CUSTOMER_KEY, customer_specs(amount_scale)), (TERMINAL_KEY, terminal_specs(label_delay_seconds))],
         strategy=strategy,
         bucket_seconds=bucket_seconds,
     )

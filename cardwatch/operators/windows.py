@@ -50,19 +50,27 @@ class Trailing:
     """One output column: a row count (``value`` is None) or the mean of ``value``.
 
     ``scale`` is the number of decimals kept when a fractional value is summed
-    exactly as an integer; integral values need none.
+    exactly as an integer; integral values need none.  ``delay`` shifts the
+    frame into the past, to ``[s - delay - seconds, s - delay]``, e.g. to leave
+    out labels that are not known yet at scoring time; ``empty_value`` is the
+    mean reported for an empty frame (null by default).  A null-time row's
+    frame is its group's null-time rows whatever the delay.
     """
 
     name: str
     seconds: int
     value: str | None = None
     scale: int = 0
+    delay: int = 0
+    empty_value: float | None = None
 
     def __post_init__(self) -> None:
         if self.seconds < 0:
             raise ValueError(f"window length must be >= 0 seconds, got {self.seconds}")
         if self.scale < 0:
             raise ValueError(f"scale must be >= 0, got {self.scale}")
+        if self.delay < 0:
+            raise ValueError(f"delay must be >= 0 seconds, got {self.delay}")
 
 
 def _integral_value(df: DataFrame, spec: Trailing) -> Column:
@@ -79,11 +87,12 @@ def _integral_value(df: DataFrame, spec: Trailing) -> Column:
     raise ValueError(f"column {spec.value} of type {dtype.simpleString()} cannot be averaged")
 
 
-def _mean(total: Column, count: Column, scale: int) -> Column:
+def _mean(total: Column, count: Column, scale: int, empty_value: float | None = None) -> Column:
     m = total.cast("double") / count.cast("double")
     if scale:
         m = m / F.lit(float(10**scale))
-    return F.when(count > 0, m)
+    empty = F.lit(None).cast("double") if empty_value is None else F.lit(float(empty_value))
+    return F.when(count > 0, m).otherwise(empty)
 
 
 def add_trailing(
@@ -135,12 +144,13 @@ def _add_with_range_frames(df: DataFrame, key: str, specs: Sequence[Trailing], t
     sec = epoch_seconds(time_col)
     cols = {}
     for spec in specs:
-        w = Window.partitionBy(key).orderBy(sec).rangeBetween(-spec.seconds, Window.currentRow)
+        upper = Window.currentRow if spec.delay == 0 else -spec.delay
+        w = Window.partitionBy(key).orderBy(sec).rangeBetween(-spec.seconds - spec.delay, upper)
         if spec.value is None:
             cols[spec.name] = F.count(F.lit(1)).over(w)
         else:
             v = _integral_value(df, spec)
-            cols[spec.name] = _mean(F.sum(v).over(w), F.count(v).over(w), spec.scale)
+            cols[spec.name] = _mean(F.sum(v).over(w), F.count(v).over(w), spec.scale, spec.empty_value)
     return df.withColumns(cols)
 
 
@@ -175,7 +185,9 @@ def trailing_stats(
     """
     if bucket_seconds <= 0:
         raise ValueError("bucket_seconds must be positive")
-    lengths = sorted({s.seconds for s in specs})
+    # Offsets o at which the running total C(s - o) is needed: s - delay - n - 1 below
+    # every frame, and s - delay above a delayed frame (C(s) itself is the data event).
+    offsets = sorted({sp.seconds + sp.delay + 1 for sp in specs} | {sp.delay for sp in specs if sp.delay > 0})
     values = sorted({(s.value, s.scale) for s in specs if s.value is not None})
 
     # Null keys and null seconds are carried as (flag, coalesced value) pairs so
@@ -195,14 +207,14 @@ def trailing_stats(
         measures += [f"__c{i}", f"__x{i}"]
     points = addressed.groupBy(kn, kv, sn, sv).agg(*aggs)
 
-    # One data event per point, one probe per point and length at s - n - 1.  Null-time
+    # One data event per point and one probe per point and offset, at s - offset.  Null-time
     # points (second 0, flag set) form groups of their own: their probes find nothing
     # before them, so their frame is their key's null-time group, for every length.
     zero = F.lit(0).cast("bigint")
     events_array = [F.struct(F.col(sv).alias("t"), F.lit(-1).alias("w"), *[F.col(m).alias(m) for m in measures])]
-    for n in lengths:
+    for o in offsets:
         events_array.append(
-            F.struct((F.col(sv) - F.lit(n + 1)).alias("t"), F.lit(n).alias("w"), *[zero.alias(m) for m in measures])
+            F.struct((F.col(sv) - F.lit(o)).alias("t"), F.lit(o).alias("w"), *[zero.alias(m) for m in measures])
         )
     events = (
         points.select(kn, kv, sn, F.col(sv).alias("__tag"), F.explode(F.array(*events_array)).alias("e"))
@@ -237,27 +249,26 @@ def trailing_stats(
     cumulative = running.join(prefixes, [kn, kv, sn, "__b"]).select(
         kn, kv, sn, "__tag", "w", *[(F.col(m) + F.col(f"__p{m}")).alias(m) for m in measures]
     )
-    ends = [-1] + lengths
+    ends = [-1] + offsets
     per_point = cumulative.groupBy(kn, kv, sn, "__tag").agg(
         *[F.sum(F.when(F.col("w") == e, F.col(m))).alias(f"{m}#{e}") for e in ends for m in measures]
     )
-    stats = per_point.select(
-        kn,
-        kv,
-        sn,
-        F.col("__tag").alias(sv),
-        *[(F.col(f"{m}#-1") - F.col(f"{m}#{n}")).alias(f"{m}@{n}") for n in lengths for m in measures],
-    )
+
+    def framed(m: str, spec: Trailing) -> Column:
+        lower = F.col(f"{m}#{spec.seconds + spec.delay + 1}")
+        if spec.delay == 0:
+            return F.col(f"{m}#-1") - lower
+        # A null-time point's frame stays its null-time group.
+        return F.when(F.col(sn), F.col(f"{m}#-1")).otherwise(F.col(f"{m}#{spec.delay}")) - lower
 
     out_cols = {}
     for spec in specs:
         if spec.value is None:
-            out_cols[spec.name] = F.col(f"__n@{spec.seconds}")
+            out_cols[spec.name] = framed("__n", spec)
         else:
             i = value_cols[(spec.value, spec.scale)]
-            out_cols[spec.name] = _mean(
-                F.col(f"__x{i}@{spec.seconds}"), F.col(f"__c{i}@{spec.seconds}"), spec.scale
-            )
+            out_cols[spec.name] = _mean(framed(f"__x{i}", spec), framed(f"__c{i}", spec), spec.scale, spec.empty_value)
+    stats = per_point.withColumnRenamed("__tag", sv)
     return stats.select(kn, kv, sn, sv, *[c.alias(name) for name, c in out_cols.items()])
 
 

@@ -176,3 +176,50 @@ def test_a_hot_key_is_split_over_bucket_partitions(spark):
     assert "__b" in plan
     windows = [line for line in plan.splitlines() if "windowspecdefinition(" in line]
     assert windows and all("__b" in line for line in windows)
+
+
+def _brute_force_delayed(rows, key_idx, value_idx, n, delay):
+    out = []
+    for r in rows:
+        s = None if r[1] is None else int(r[1].timestamp() // 1)
+        frame = []
+        for o in rows:
+            if o[key_idx] != r[key_idx]:
+                continue
+            so = None if o[1] is None else int(o[1].timestamp() // 1)
+            if s is None or so is None:
+                if s is None and so is None:
+                    frame.append(o)
+            elif s - delay - n <= so <= s - delay:
+                frame.append(o)
+        vals = [Fraction(str(o[value_idx])) for o in frame if o[value_idx] is not None]
+        out.append((len(frame), Fraction(0) if not vals else sum(vals) / len(vals)))
+    return out
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(_row, min_size=1, max_size=25), st.sampled_from([1, 3600, 86400]))
+def test_delayed_frames_agree_with_brute_force(spark, draw_rows, delay):
+    rows = [(i, t, k, k, v, None, None, None, None) for i, (t, k, v) in enumerate(draw_rows)]
+    df = spark.createDataFrame(rows, TX_SCHEMA)
+    specs = [
+        Trailing("n", 86400, delay=delay),
+        Trailing("avg", 86400, "TX_AMOUNT", 2, delay=delay, empty_value=0.0),
+    ]
+    expected = sorted((r[0], *e) for r, e in zip(rows, _brute_force_delayed(rows, 2, 4, 86400, delay)))
+    for strategy in ("prefix", "window"):
+        got = sorted(
+            (r["TRANSACTION_ID"], r["n"], r["avg"])
+            for r in add_trailing(df, "CUSTOMER_ID", specs, strategy=strategy, bucket_seconds=7200).collect()
+        )
+        for g, e in zip(got, expected):
+            assert g[0] == e[0] and g[1] == e[1], (strategy, g, e)
+            assert g[2] == pytest.approx(float(e[2]), rel=1e-12, abs=1e-12), (strategy, g, e)
+
+
+def test_label_delay_keeps_own_label_out(spark):
+    out = extract_features(spark.createDataFrame(GOLDEN, TX_SCHEMA), label_delay_seconds=1)
+    rows = {r["TRANSACTION_ID"]: r for r in out.collect()}
+    assert rows[8]["TERMINAL_ID_RISK_1DAY_WINDOW"] == 0.0  # alone on its terminal: empty delayed frame
+    assert rows[2]["TERMINAL_ID_RISK_1DAY_WINDOW"] == 0.0  # only row 1 (label 0) is older
+    assert rows[3]["TERMINAL_ID_RISK_30DAY_WINDOW"] == pytest.approx(0.5)  # rows 1 and 2
