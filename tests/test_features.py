@@ -18,7 +18,7 @@ def tx_row(i, ts, customer, terminal, amount, fraud):
     return (i, ts, customer, terminal, amount, secs, None if secs is None else secs // 86400, fraud, fraud)
 
 
-# Frame edges, same-second peers, night and weekend edges (times in UTC).
+# Made-up transactions for the test: frame edges, same-second peers, night and weekend edges (UTC).
 GOLDEN = [
     tx_row(1, datetime(2018, 4, 1, 0, 0, 0, tzinfo=UTC), 1, 10, 10.0, 0),
     tx_row(2, datetime(2018, 4, 1, 6, 59, 59, tzinfo=UTC), 1, 10, 20.0, 1),
