@@ -2,6 +2,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardwatch.plans import messages, streams
 from cardwatch.plans.datasets import table
@@ -50,3 +51,47 @@ def test_normal_sink_never_creates_its_table(spark, small_dir, scratch):
     assert not spark.catalog.tableExists(missing)
     with pytest.raises(LookupError):
         messages.normal_sink(spark, small_dir, table=missing)
+
+
+def test_stream_features_match_batch_lookback(spark, small_dir, scratch):
+    from cardwatch.models import classifier
+    from cardwatch.operators.features import extract_features_with_lookback
+    from cardwatch.operators.routing import route
+    from cardwatch.plans import datasets, models
+    from cardwatch.streaming.features import FeaturizeScoreRoute
+
+    raw_new = table(spark, small_dir, "card_tx_new")
+    history = datasets.history(spark, small_dir)
+    model = models.fit_on_history(spark, small_dir, rounds=5)
+    # Two topic files: null times and the first half of the period, then the rest.
+    cut = raw_new.agg(F.expr("percentile_approx(unix_seconds(TX_DATETIME), 0.5)")).first()[0]
+    cut_day = (cut // 86400) * 86400
+    first = F.col("TX_DATETIME").isNull() | (F.unix_seconds("TX_DATETIME") < F.lit(cut_day))
+    source = os.path.join(scratch, "new-tx")
+    raw_new.filter(first).coalesce(1).write.parquet(os.path.join(source, "part=1"))
+    raw_new.filter(~first).coalesce(1).write.parquet(os.path.join(source, "part=2"))
+    stream = (
+        spark.readStream.schema(raw_new.schema)
+        .option("maxFilesPerTrigger", 1)
+        .option("recursiveFileLookup", "true")
+        .parquet(source)
+    )
+    writer = FeaturizeScoreRoute(model, history, os.path.join(scratch, "seen"), os.path.join(scratch, "out"), "t")
+    stream.writeStream.foreachBatch(writer).option("checkpointLocation", os.path.join(scratch, "ck")).trigger(
+        availableNow=True
+    ).start().awaitTermination()
+    streamed = spark.read.parquet(os.path.join(scratch, "out")).drop("delivery")
+    assert spark.read.parquet(os.path.join(scratch, "out")).select("delivery").distinct().count() == 2
+
+    batch_feats = extract_features_with_lookback(datasets.new_transactions(spark, small_dir), history)
+    batch = classifier.score_all(model, batch_feats).select(
+        "TRANSACTION_ID", "fraud_score", route(classifier.complete(), F.col("fraud_score")).alias("route")
+    )
+    cols = ["TRANSACTION_ID", "route"]
+    assert _multiset(streamed, cols) == _multiset(batch, cols)
+    got = {r[0]: r[1] for r in streamed.select("TRANSACTION_ID", "fraud_score").collect()}
+    want = {r[0]: r[1] for r in batch.select("TRANSACTION_ID", "fraud_score").collect()}
+    for k, v in want.items():
+        assert (got[k] is None) == (v is None)
+        if v is not None:
+            assert abs(got[k] - v) < 1e-12
