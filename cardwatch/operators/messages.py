@@ -46,31 +46,28 @@ def encode_transactions(tx: DataFrame) -> DataFrame:
     return shaped.select("TRANSACTION_ID", json_payload(shaped.columns).alias("payload"))
 
 
-# Model features are read as doubles so that any JSON number (integer or not) is
-# accepted and a string, boolean or null is not.  The other fields keep their types.
-_DECODE_FIELDS: list[tuple[str, T.DataType]] = [
-    (name, T.DoubleType() if name in MODEL_FEATURES else dtype) for name, dtype in WIRE_COLUMNS
-]
+# Fields keep their wire types, so an integer field holding a fraction, a string or
+# NaN reads as null.  Integer model features that read as null are parsed once more
+# as doubles, only on those rows, to tell a non-integer number (still a number, so
+# the message stays valid) from a missing or non-numeric value.
 DECODE_SCHEMA = T.StructType(
-    [T.StructField(n, t, True) for n, t in _DECODE_FIELDS] + [T.StructField("_corrupt", T.StringType(), True)]
+    [T.StructField(n, t, True) for n, t in WIRE_COLUMNS] + [T.StructField("_corrupt", T.StringType(), True)]
 )
+_INTEGER_FEATURES = [n for n, t in WIRE_COLUMNS if n in MODEL_FEATURES and isinstance(t, T.LongType)]
+_RELAXED_SCHEMA = T.StructType([T.StructField(n, T.DoubleType(), True) for n in _INTEGER_FEATURES])
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumbers": "true"}
 
 
-def _integral(c: Column) -> Column:
-    """A double that holds an integer, as bigint; anything else (fractions, NaN, infinities) as null."""
-    finite = ~F.isnan(c) & (F.abs(c) < F.lit(9.2e18))
-    return F.when(finite & (c == F.floor(c)), c.cast("bigint"))
-
-
 def parse_messages(messages: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """Add ``parse_ok``, the typed wire fields (prefixed ``m_``) and ``valid``/``reason``.
+    """Add ``parse_ok``, the typed wire fields (prefixed ``m_``), ``valid`` and ``reason``.
 
     ``parse_ok`` is true iff the payload is UTF-8 text of one JSON object (the
-    bare token NaN counts as a number).  A message is valid iff it parsed and
-    each of the 15 model features is present under its exact key as a JSON
-    number other than NaN.  ``reason`` names the first problem of an invalid
-    message.
+    bare token NaN counts as a number).  A typed field is null when its key is
+    missing, its value is null or not a JSON number, or an integer field holds
+    a non-integer.  A message is valid iff it parsed and each of the 15 model
+    features is present under its exact key as a JSON number other than NaN;
+    ``reason`` names the first problem of an invalid message.  The model
+    features' numeric values, as doubles, are added as ``v_<name>``.
     """
     raw = F.col(payload_col)
     text = F.when(F.expr(f"is_valid_utf8(`{payload_col}`)"), raw.cast("string"))
@@ -83,26 +80,36 @@ def parse_messages(messages: DataFrame, payload_col: str = "payload") -> DataFra
         F.from_json(F.col("__text"), "map<string,string>", {"allowNonNumericNumbers": "true"}).isNotNull()
     )
     parse_ok = F.coalesce(F.col("__text").isNotNull() & looks_like_object & object_ok, F.lit(False))
-    df = df.withColumn("parse_ok", parse_ok)
+    any_integer_missing = F.lit(False)
+    for name in _INTEGER_FEATURES:
+        any_integer_missing = any_integer_missing | F.col(f"__msg.{name}").isNull()
+    relaxed = F.when(
+        parse_ok & any_integer_missing,
+        F.from_json(F.col("__text"), _RELAXED_SCHEMA, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}),
+    )
+    df = df.withColumns({"parse_ok": parse_ok, "__relaxed": relaxed})
+
+    values = {}
+    for name in MODEL_FEATURES:
+        typed = F.col(f"__msg.{name}").cast("double")
+        if name in _INTEGER_FEATURES:
+            typed = F.coalesce(typed, F.col(f"__relaxed.{name}"))
+        values[f"v_{name}"] = F.when(F.col("parse_ok"), typed)
+    df = df.withColumns(values)
 
     reason = F.when(F.col("__text").isNull(), F.lit("payload is not valid UTF-8")).when(
         ~F.col("parse_ok"), F.lit("payload is not a JSON object")
     )
     for name in MODEL_FEATURES:
-        v = F.col(f"__msg.{name}")
+        v = F.col(f"v_{name}")
         reason = reason.when(v.isNull(), F.lit(f"feature {name} is missing, null or not a number")).when(
             F.isnan(v), F.lit(f"feature {name} is NaN")
         )
     df = df.withColumn("reason", reason)
     df = df.withColumn("valid", F.col("reason").isNull())
 
-    fields = {}
-    for name, dtype in WIRE_COLUMNS:
-        v = F.col(f"__msg.{name}")
-        if name in MODEL_FEATURES and isinstance(dtype, T.LongType):
-            v = _integral(v)
-        fields[f"m_{name}"] = F.when(F.col("parse_ok"), v)
-    return df.withColumns(fields).drop("__text", "__msg")
+    fields = {f"m_{name}": F.when(F.col("parse_ok"), F.col(f"__msg.{name}")) for name, _ in WIRE_COLUMNS}
+    return df.withColumns(fields).drop("__text", "__msg", "__relaxed")
 
 
 def decoded_fields() -> list[str]:

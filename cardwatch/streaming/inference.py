@@ -84,7 +84,7 @@ def route_with_replies(messages: DataFrame, replies: DataFrame) -> DataFrame:
 def route_with_model(messages: DataFrame, model: PipelineModel) -> DataFrame:
     """Decode messages and route them by the model's fraud probability; invalid ones get no score."""
     parsed = parse_messages(messages)
-    with_inputs = parsed.withColumns({name: F.col(f"m_{name}").cast("double") for name in MODEL_FEATURES})
+    with_inputs = parsed.withColumns({name: F.col(f"v_{name}") for name in MODEL_FEATURES})
     scored = classifier.score_all(model, with_inputs)
     scored = scored.withColumn("score", F.when(F.col("valid"), F.col("fraud_score"))).drop(*MODEL_FEATURES)
     return scored.withColumns(

@@ -148,3 +148,12 @@ def test_published_files_hold_contiguous_runs_in_send_order(spark, scratch):
     first = [json.loads(r["payload"]) for r in sent.orderBy("seq").limit(4).collect()]
     assert all(p["TX_DATETIME"] is None for p in first)
     assert list(first[0].keys())[-1] == "TX_DATETIME" and len(first[0]) == 23
+
+
+def test_integer_features_holding_fractions_stay_valid_but_decode_to_null(spark):
+    payload = _with(CUSTOMER_ID_NB_TX_7DAY_WINDOW=2.5, TX_DURING_NIGHT=1.0)
+    msgs = spark.createDataFrame([(1, None, payload)], MESSAGE_SCHEMA)
+    row = parse_messages(msgs).collect()[0]
+    assert row["valid"] and row["parse_ok"]
+    assert row["m_CUSTOMER_ID_NB_TX_7DAY_WINDOW"] is None and row["m_TX_DURING_NIGHT"] is None
+    assert row["v_CUSTOMER_ID_NB_TX_7DAY_WINDOW"] == 2.5 and row["v_TX_DURING_NIGHT"] == 1.0
