@@ -55,7 +55,8 @@ DECODE_SCHEMA = T.StructType(
 )
 _INTEGER_FEATURES = [n for n, t in WIRE_COLUMNS if n in MODEL_FEATURES and isinstance(t, T.LongType)]
 _RELAXED_SCHEMA = T.StructType([T.StructField(n, T.DoubleType(), True) for n in _INTEGER_FEATURES])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumbers": "true"}
+_STRICT = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", **_STRICT}
 
 
 def parse_messages(messages: DataFrame, payload_col: str = "payload") -> DataFrame:
@@ -73,11 +74,12 @@ def parse_messages(messages: DataFrame, payload_col: str = "payload") -> DataFra
     text = F.when(F.expr(f"is_valid_utf8(`{payload_col}`)"), raw.cast("string"))
     parsed = F.from_json(text, DECODE_SCHEMA, _PARSE_OPTIONS)
     df = messages.withColumns({"__text": text, "__msg": parsed})
-    looks_like_object = F.ltrim(F.col("__text")).startswith("{")
+    # One object and nothing after it but white space.
+    looks_like_object = F.col("__text").rlike(r"^\s*\{[\s\S]*\}\s*$")
     # Rows the typed parse flagged are parsed once more, generically, to tell a value of
     # the wrong type (still an object) from text that is no JSON object at all.
     object_ok = F.when(F.col("__msg._corrupt").isNull(), F.lit(True)).otherwise(
-        F.from_json(F.col("__text"), "map<string,string>", {"allowNonNumericNumbers": "true"}).isNotNull()
+        F.from_json(F.col("__text"), "map<string,string>", _STRICT).isNotNull()
     )
     parse_ok = F.coalesce(F.col("__text").isNotNull() & looks_like_object & object_ok, F.lit(False))
     any_integer_missing = F.lit(False)
@@ -85,7 +87,7 @@ def parse_messages(messages: DataFrame, payload_col: str = "payload") -> DataFra
         any_integer_missing = any_integer_missing | F.col(f"__msg.{name}").isNull()
     relaxed = F.when(
         parse_ok & any_integer_missing,
-        F.from_json(F.col("__text"), _RELAXED_SCHEMA, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}),
+        F.from_json(F.col("__text"), _RELAXED_SCHEMA, {"mode": "PERMISSIVE", **_STRICT}),
     )
     df = df.withColumns({"parse_ok": parse_ok, "__relaxed": relaxed})
 

@@ -157,3 +157,26 @@ def test_integer_features_holding_fractions_stay_valid_but_decode_to_null(spark)
     assert row["valid"] and row["parse_ok"]
     assert row["m_CUSTOMER_ID_NB_TX_7DAY_WINDOW"] is None and row["m_TX_DURING_NIGHT"] is None
     assert row["v_CUSTOMER_ID_NB_TX_7DAY_WINDOW"] == 2.5 and row["v_TX_DURING_NIGHT"] == 1.0
+
+
+def test_parse_ok_follows_strict_json(spark):
+    # Made-up payloads around the edges of "one JSON object".
+    cases = [
+        b'{"TRANSACTION_ID": 1} trailing text',
+        b'  {"TRANSACTION_ID": 1}\n',
+        b'\xef\xbb\xbf{"TRANSACTION_ID": 1}',
+        b"null",
+        b'{"TRANSACTION_ID": 1, "x": {"y": [1, 2]}}',
+        b'{"TRANSACTION_ID": 1,}',
+        b"{'TRANSACTION_ID': 1}",
+        b'{"TRANSACTION_ID": Infinity}',
+        b'"just a string"',
+    ]
+    df = spark.createDataFrame([(i, None, c) for i, c in enumerate(cases)], MESSAGE_SCHEMA)
+    got = {r["message_id"]: r["parse_ok"] for r in parse_messages(df).select("message_id", "parse_ok").collect()}
+    for i, c in enumerate(cases):
+        try:
+            want = isinstance(json.loads(c.decode("utf-8")), dict)
+        except ValueError:
+            want = False
+        assert got[i] == want, (c, got[i], want)
