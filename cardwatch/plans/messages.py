@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from cardwatch.functions.time import epoch_seconds
 from cardwatch.operators.features import extract_features as feature_table
@@ -20,7 +21,7 @@ from cardwatch.operators.messages import (
 from cardwatch.operators.ordering import number_by_time
 from cardwatch.operators.routing import attach_replies, error_reason, prediction_error, route, threshold_class
 from cardwatch.plans import datasets
-from cardwatch.schema import FEATURE_TABLE_SCHEMA, TIME, WIRE_NAMES
+from cardwatch.schema import FEATURE_TABLE_SCHEMA, MESSAGE_SCHEMA, TIME, WIRE_NAMES
 from cardwatch.session import new_work_dir
 from cardwatch.sources.tables import append_to_existing, create_empty_table, table_location
 from cardwatch.sources.topics import publish
@@ -42,24 +43,40 @@ def time_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_by_time(tx, TIME, tie_breaker=["TRANSACTION_ID"]).select("seq", "TRANSACTION_ID", TIME)
 
 
-def feature_messages(features: DataFrame) -> DataFrame:
-    """Feature rows as numbered messages: message_id (= send order), key, publish_time, payload."""
+def feature_messages(features: DataFrame, first_id: int = 1) -> DataFrame:
+    """Feature rows as numbered messages: message_id (send order from ``first_id``), key, publish_time, payload."""
     numbered = number_by_time(features, TIME, tie_breaker=["TRANSACTION_ID"])
     wire = numbered.select("seq", *[F.col(n) for n in WIRE_NAMES if n != TIME], epoch_seconds(TIME).alias(TIME))
     return wire.select(
-        F.col("seq").alias("message_id"),
+        (F.col("seq") + F.lit(first_id - 1)).alias("message_id"),
         F.col("TRANSACTION_ID").alias("key"),
         F.current_timestamp().alias("publish_time"),
         F.encode(json_payload(WIRE_NAMES), "UTF-8").alias("payload"),
     )
 
 
+def last_message_id(spark: SparkSession, topic: str) -> int:
+    """The highest message id already in a file-backed topic; 0 for a new or empty topic."""
+    try:
+        last = spark.read.schema(MESSAGE_SCHEMA).parquet(topic).agg(F.max("message_id")).first()[0]
+    except AnalysisException:
+        return 0
+    return int(last or 0)
+
+
 def publish_features(spark: SparkSession, features: DataFrame, topic: str) -> DataFrame:
-    """Publish feature rows to ``topic`` in time order and return what was sent: seq, TRANSACTION_ID, payload."""
-    publish(feature_messages(features), topic)
-    sent = spark.read.parquet(topic)
+    """Publish feature rows to ``topic`` in time order and return what was sent: seq, TRANSACTION_ID, payload.
+
+    Message ids continue after the topic's last one, so they stay unique in
+    the topic; ``seq`` is the position in this send, from 1.
+    """
+    start = last_message_id(spark, topic)
+    publish(feature_messages(features, first_id=start + 1), topic)
+    sent = spark.read.parquet(topic).filter(F.col("message_id") > F.lit(start))
     return sent.select(
-        F.col("message_id").alias("seq"), F.col("key").alias("TRANSACTION_ID"), F.col("payload").cast("string").alias("payload")
+        (F.col("message_id") - F.lit(start)).alias("seq"),
+        F.col("key").alias("TRANSACTION_ID"),
+        F.col("payload").cast("string").alias("payload"),
     )
 
 

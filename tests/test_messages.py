@@ -180,3 +180,19 @@ def test_parse_ok_follows_strict_json(spark):
         except ValueError:
             want = False
         assert got[i] == want, (c, got[i], want)
+
+
+def test_a_second_publish_continues_the_topic(spark, scratch):
+    import os
+
+    from cardwatch.operators.features import extract_features
+    from cardwatch.plans.messages import publish_features
+
+    feats = extract_features(spark.createDataFrame(GOLDEN, TX_SCHEMA))
+    topic = os.path.join(scratch, "topic")
+    first = publish_features(spark, feats, topic)
+    second = publish_features(spark, feats, topic)
+    assert sorted(r["seq"] for r in second.collect()) == list(range(1, len(GOLDEN) + 1))
+    assert first.count() == len(GOLDEN)
+    ids = [r[0] for r in spark.read.parquet(topic).select("message_id").collect()]
+    assert sorted(ids) == list(range(1, 2 * len(GOLDEN) + 1))
