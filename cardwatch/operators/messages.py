@@ -74,8 +74,9 @@ def parse_messages(messages: DataFrame, payload_col: str = "payload") -> DataFra
     text = F.when(F.expr(f"is_valid_utf8(`{payload_col}`)"), raw.cast("string"))
     parsed = F.from_json(text, DECODE_SCHEMA, _PARSE_OPTIONS)
     df = messages.withColumns({"__text": text, "__msg": parsed})
-    # One object and nothing after it but white space.
-    looks_like_object = F.col("__text").rlike(r"^\s*\{[\s\S]*\}\s*$")
+    # One object and nothing around it but white space (plain string functions, no regex).
+    trimmed = F.expr("trim(BOTH ' \t\n\r' FROM __text)")
+    looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
     # Rows the typed parse flagged are parsed once more, generically, to tell a value of
     # the wrong type (still an object) from text that is no JSON object at all.
     object_ok = F.when(F.col("__msg._corrupt").isNull(), F.lit(True)).otherwise(
