@@ -24,7 +24,8 @@ from cardwatch.session import new_work_dir
 
 # Boosting rounds used by the jobs below; the classifier accepts up to 50.
 JOB_ROUNDS = 20
-HOLDOUT_START = "2025-08-01 00:00:00"
+# The hold-out period starts at 2025-08-01 00:00:00 UTC, as epoch seconds (independent of the session zone).
+HOLDOUT_START_EPOCH = 1754006400
 
 
 def _materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -96,7 +97,7 @@ def evaluate_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     overstates the model's real skill.
     """
     features = _materialize(spark, feature_table(datasets.history(spark, data_dir)), "holdout-features")
-    cut = F.to_timestamp(F.lit(HOLDOUT_START))
+    cut = F.timestamp_seconds(F.lit(HOLDOUT_START_EPOCH))
     model = fit_on_features(spark, features.filter(F.col(TIME) < cut))
     test = features.filter((F.col(TIME) >= cut) & F.col(LABEL).isNotNull() & classifier.complete())
     scored = classifier.score(model, test, keep=[F.col(LABEL).cast("double").alias("label")])
