@@ -1,0 +1,88 @@
+"""Groups of similar items from shared buckets, without comparing all pairs of a bucket.
+
+Items that fall into one bucket are candidates for a link. First every item is
+compared with two pivots of its bucket, which joins a large group of near copies
+in one step. Then only pairs that are still in different groups are compared, so
+in the end every bucket's pairs are either in one group or known to differ.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cardwatch.llm.storage import stored
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(id, root) of every item in ``edges`` (a, b): the smallest item it is connected with.
+
+    Alternates two steps until nothing changes: every item links its larger
+    neighbours, then its smaller ones, to the smallest neighbour. Links are
+    written to the shared folder after each round.
+    """
+    edges = stored(
+        edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
+    )
+    state = _state(edges)
+    while state[0]:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("m"))
+        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.least("m", "a").alias("b")).distinct()
+        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = (
+            large.join(lowest, "a")
+            .select(F.explode(F.array(F.struct("a", "m"), F.struct(F.col("b").alias("a"), "m"))).alias("x"))
+            .select(F.col("x.a").alias("a"), F.col("x.m").alias("b"))
+            .where("a <> b")
+            .distinct()
+        )
+        edges = stored(small, "links")
+        before, state = state, _state(edges)
+        if state == before:
+            break
+    roots = edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
+    return roots.unionByName(edges.select(F.col("b").alias("id"), F.col("b").alias("root")).distinct())
+
+
+def group_similar(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(id, root) of items linked to another, given ``members`` (bucket, id).
+
+    ``verify`` takes distinct pairs (a, b) and keeps those that are similar.
+    """
+    ends = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
+    shared = stored(members.join(ends, "bucket"), "buckets")
+    pairs = (
+        shared.select("id", F.explode(F.array("low", "high")).alias("pivot"))
+        .where("id <> pivot")
+        .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
+        .distinct()
+    )
+    links = stored(verify(pairs), "links")
+    groups = stored(connected_components(links), "groups")
+
+    labelled = shared.join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    # A bucket's usual group is that of a random member; only members outside it look for partners.
+    usual = (
+        labelled.groupBy("bucket")
+        .agg(F.min("root").alias("first"), F.max("root").alias("last"), F.min_by("root", F.xxhash64("id", "bucket")).alias("usual"))
+        .where("first <> last")
+        .select("bucket", "usual")
+    )
+    split = labelled.join(usual, "bucket").where("id <> low and id <> high")  # pivots have met all others
+    apart = split.where("root <> usual").select("bucket", F.col("id").alias("a"), F.col("root").alias("a_root"))
+    rest = split.select("bucket", F.col("id").alias("b"), F.col("root").alias("b_root"), (F.col("root") != F.col("usual")).alias("b_apart"))
+    more = (
+        apart.join(rest, "bucket")
+        .where("a_root <> b_root and (a < b or not b_apart)")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
+    found = stored(verify(more), "links")
+    return connected_components(found.unionByName(groups.select(F.col("id").alias("a"), F.col("root").alias("b"))))
