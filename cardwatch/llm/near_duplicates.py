@@ -145,20 +145,17 @@ def near_duplicate_classes(
     classes = sketches.groupBy("same", "other").agg(F.min("doc_id").alias("id"), F.any_value("buckets").alias("buckets"))
     members = classes.select("id", F.explode("buckets").alias("bucket"))
 
+    def load(ids: DataFrame) -> DataFrame:
+        found = texts.select(F.col("doc_id").alias("id"), "text").join(ids, "id")
+        return shingles_of(found, width).groupBy("id").agg(F.any_value("shingles").alias("content"))
+
     def similar(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs, "pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        found = texts.select(F.col("doc_id").alias("id"), "text").join(wanted, "id")
-        sets = stored(shingles_of(found, width).groupBy("id").agg(F.any_value("shingles").alias("shingles")), "shingles")
-        left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-        right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-        both = pairs.join(left, "a").join(right, "b")
         common = F.size(F.array_intersect("x", "y"))
         # Sets of very different size can't be similar, and needn't be compared.
         possible = F.least(F.size("x"), F.size("y")) >= similarity * F.greatest(F.size("x"), F.size("y"))
-        return both.where(possible).where(common >= similarity * (F.size("x") + F.size("y") - common)).select("a", "b")
+        return pairs.where(possible).where(common >= similarity * (F.size("x") + F.size("y") - common))
 
-    groups = group_similar(members, similar)
+    groups = group_similar(members, load, similar)
     named = (
         sketches.select("doc_id", "same", "other")
         .join(classes.select("same", "other", "id"), ["same", "other"])
