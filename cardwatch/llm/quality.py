@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.labelled import labelled_sample
+from cardwatch.llm.labelled import fit_on_labelled
 from cardwatch.llm.text_blocks import blocks
 
 WIDTH = 5
@@ -128,8 +128,7 @@ def train_quality_network(
     documents: DataFrame, labels: DataFrame, *, per_class: int = 800, fold: tuple[int, int] | None = None
 ) -> ByteNetwork:
     """Fit on at most ``per_class`` labelled documents of each class (labels.quality)."""
-    sample = labelled_sample(documents, labels, "quality", per_class, fold=fold)
-    return fit_network(sample["text"].tolist(), sample["label"].to_numpy())
+    return fit_on_labelled(documents, labels, "quality", fit_network, per_class=per_class, fold=fold)
 
 
 def quality_score(text: Column, network: ByteNetwork) -> Column:

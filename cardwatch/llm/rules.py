@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.labelled import labelled_sample
+from cardwatch.llm.labelled import fit_on_labelled
 from cardwatch.llm.text_blocks import blocks, code_points, windows, words
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -152,12 +152,11 @@ def calibrate(scores: np.ndarray, good: np.ndarray, *, spare: float = 0.001) ->
     return float((best + above.min()) / 2 if len(above) else best)
 
 
-def train_rules(documents: DataFrame, labels: DataFrame, *, per_class: int = 2000) -> IsolationForest:
-    """Grow the forest on good documents and calibrate it on both kinds, at most ``per_class`` of each."""
-    sample = labelled_sample(documents, labels, "quality", per_class)
-    stats = text_statistics(sample["text"].tolist())
+def fit_rules(texts: list[str], labels: np.ndarray) -> IsolationForest:
+    """Grow the forest on good texts and calibrate it on texts of both kinds."""
+    stats = text_statistics(texts)
     usable = (~base_failed(stats)).to_numpy()
-    rows, good = stats[list(SHARES)].to_numpy()[usable], sample["label"].to_numpy()[usable] == 1
+    rows, good = stats[list(SHARES)].to_numpy()[usable], labels[usable] == 1
     if not good.any():
         return IsolationForest(np.zeros((1, 1), np.int64), np.zeros((1, 1)), np.ones((1, 1)), 1.0)
     # Half of the good rows grow the trees, so the other half shows how unseen good rows score.
@@ -168,6 +167,11 @@ def train_rules(documents: DataFrame, labels: DataFrame, *, per_class: int = 200
     return forest
 
 
+def train_rules(documents: DataFrame, labels: DataFrame, *, per_class: int = 2000) -> IsolationForest:
+    """Fit on at most ``per_class`` labelled documents of each class (labels.quality)."""
+    return fit_on_labelled(documents, labels, "quality", fit_rules, per_class=per_class)
+
+
 def base_failed(stats: pd.DataFrame) -> pd.Series:
     """Fewer than 20 words, or more than 30 % of the words in repeated windows."""
     return (stats["n_words"] < 20) | (100 * stats["n_repeat_words"] > 30 * stats["n_words"])

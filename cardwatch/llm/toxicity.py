@@ -15,7 +15,6 @@ earned a toxic document its label by refitting on the highest scoring ones.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.labelled import labelled_sample
+from cardwatch.llm.labelled import fit_on_labelled
 from cardwatch.llm.text_blocks import blocks, code_points
 
 DECAY = 0.8
@@ -150,10 +149,10 @@ def _kernel(names: list[str], codes: np.ndarray, table: np.ndarray) -> np.ndarra
     row = np.where(codes[np.minimum(row, len(codes) - 1)] == code, row, len(codes))
     out = np.zeros((len(names), table.shape[1]))
     ends = np.append(begin[1:], len(word))
-    for low in range(0, len(names), 2000):
-        first, last = begin[low], ends[min(low + 2000, len(names)) - 1]
+    for low in range(0, len(names), 500):
+        first, last = begin[low], ends[min(low + 500, len(names)) - 1]
         each = table[row[first:last]] * weight[first:last, None]
-        out[low : low + 2000] = np.add.reduceat(each, begin[low : low + 2000] - first, axis=0)
+        out[low : low + 500] = np.add.reduceat(each, begin[low : low + 500] - first, axis=0)
     return out
 
 
@@ -170,9 +169,14 @@ def _separate(features: np.ndarray, target: np.ndarray, cost: np.ndarray) -> np.
     return w
 
 
-def _clean_words(text: str) -> set[str]:
-    """Words of a text in lower case, with at least two characters (shorter ones have no subsequences)."""
-    return {w for w in text.lower().split() if 2 <= len(w) < 40}
+def _bags(texts: list[str]) -> tuple[list[str], list[np.ndarray]]:
+    """All different words with at least two characters (shorter ones have no subsequences), and those of each text."""
+    number: dict[str, int] = {}
+    bags = []
+    for text in texts:
+        own = {number.setdefault(w, len(number)) for w in text.lower().split() if 2 <= len(w) < 40}
+        bags.append(np.fromiter(own, np.int32, len(own)))
+    return list(number), bags
 
 
 def fit_toxicity(
@@ -184,52 +188,42 @@ def fit_toxicity(
     if not len(texts) or labels.min() == labels.max():
         prior = (labels.sum() + 0.5) / (len(labels) + 1)
         return ToxicityModel(table, 0.0, float(np.log(prior / (1 - prior))))
-    bags = [_clean_words(t) for t in texts]
-    clean = Counter(w for b, y in zip(bags, labels) if not y for w in b)
-    toxic = Counter(w for b, y in zip(bags, labels) if y for w in b)
-    rng = np.random.default_rng(seed)
-    pool = sorted(clean)
-    usual = [pool[i] for i in rng.permutation(len(pool))[:contrast]]
+    pool, bags = _bags(texts)
+    counts = [np.bincount(np.concatenate([np.empty(0, np.int32), *(b for b, y in zip(bags, labels) if y == k)]), minlength=len(pool)) for k in (0, 1)]
+    toxic = [b for b, y in zip(bags, labels) if y and len(b)]
+    clean = np.flatnonzero(counts[0])
+    usual = np.random.default_rng(seed).permutation(clean)[:contrast]
+    symbols, start, length = _vocabulary(pool)
     # To begin with, the witness of a toxic text is its word that is common among toxic and rare among clean texts.
-    odds = {w: n / (clean[w] + 1) for w, n in toxic.items()}
-    witnesses = Counter(max(sorted(b), key=odds.get) for b, y in zip(bags, labels) if y and b)
-    model = ToxicityModel(table, 1.0, 0.0)
+    scores = counts[1] / (counts[0] + 1.0)
     for _ in range(rounds):
-        insults = [w for w, _ in witnesses.most_common() if clean[w] == 0][: contrast // 4]
-        if not insults:
+        witness = np.bincount([b[np.argmax(scores[b])] for b in toxic], minlength=len(pool)) * (counts[0] == 0)
+        insults = np.argsort(-witness, kind="stable")[: min(contrast // 4, np.count_nonzero(witness))]
+        if not len(insults):
             break
-        marks = insults[: landmarks // 2]
-        marks = marks + usual[: landmarks - len(marks)]
-        word, code, weight, _ = _features(marks)
+        marks = np.concatenate([insults[: landmarks // 2], usual])[:landmarks]
+        word, code, weight, _ = _features([pool[i] for i in marks])
         codes = np.unique(code)
         marked = np.zeros((len(codes) + 1, len(marks)))
         np.add.at(marked, (np.searchsorted(codes, code), word), weight)
-        names = insults + [_disguised(w) for w in insults] + usual
-        kernel = _kernel(names, codes, marked)
+        bad = [pool[i] for i in insults]
+        bad += [hidden for word in bad for hidden in _disguised(word)]
+        kernel = _kernel(bad + [pool[i] for i in usual], codes, marked)
         values, vectors = np.linalg.eigh(marked.T @ marked)
         good = values > 1e-6 * values[-1]
         root = vectors[:, good] / np.sqrt(values[good])
-        features = np.hstack([kernel @ root, np.ones((len(names), 1))])
-        target = np.where(np.arange(len(names)) < 2 * len(insults), 1.0, -1.0)
-        cost = np.where(target > 0, 20.0 * len(usual) / len(names), 20.0)
-        w = _separate(features, target, cost)
+        target = np.where(np.arange(len(kernel)) < len(bad), 1.0, -1.0)
+        cost = np.where(target > 0, 20.0 * len(usual) / len(kernel), 20.0)
+        w = _separate(np.hstack([kernel @ root, np.ones((len(kernel), 1))]), target, cost)
         # A constant per word isn't a sum over subsequences; the final line over whole texts takes its place.
         table = np.zeros(SYMBOLS**3, np.float32)
         table[codes] = marked[:-1] @ (root @ w[:-1])
-        model = ToxicityModel(table, 1.0, 0.0)
-        symbols, start, length = _vocabulary(pool)
-        scores = _word_scores(symbols, start, length, model.table)
-        hard = [pool[i] for i in np.argsort(-scores, kind="stable")[: contrast // 4]]
-        usual = sorted(set(usual[:contrast]) | set(hard), key=lambda x: (clean[x] == 0, _hash(x)))
-        witnesses = Counter()
-        for bag, y in zip(bags, labels):
-            if y and bag:
-                own = sorted(bag)
-                symbols, start, length = _vocabulary(own)
-                witnesses[own[int(np.argmax(_word_scores(symbols, start, length, model.table)))]] += 1
-    margins = model.margins(texts)
-    slope, offset = _fit_line(margins, labels)
-    return ToxicityModel(model.table, slope, offset)
+        scores = _word_scores(symbols, start, length, table)
+        hard = clean[np.argsort(-scores[clean], kind="stable")[: contrast // 4]]
+        usual = np.union1d(usual[:contrast], hard)
+        usual = usual[np.argsort([_hash(pool[i]) for i in usual], kind="stable")]
+    slope, offset = _fit_line(ToxicityModel(table, 1.0, 0.0).margins(texts), labels)
+    return ToxicityModel(table, slope, offset)
 
 
 def _hash(word: str) -> int:
@@ -237,10 +231,9 @@ def _hash(word: str) -> int:
     return zlib.crc32(word.encode("utf-8", "surrogatepass"))
 
 
-def _disguised(word: str) -> str:
-    """The word with one character inserted, as an example of how insults are hidden."""
-    place = 1 + _hash(word) % max(1, len(word) - 1)
-    return f"{word[:place]}-{word[place:]}"
+def _disguised(word: str) -> list[str]:
+    """The word with one character inserted at each place, as examples of how insults are hidden."""
+    return [f"{word[:i]}-{word[i:]}" for i in range(1, len(word))]
 
 
 def _fit_line(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -260,8 +253,7 @@ def train_toxicity(
     documents: DataFrame, labels: DataFrame, *, per_class: int = 1200, fold: tuple[int, int] | None = None
 ) -> ToxicityModel:
     """Fit on at most ``per_class`` labelled documents of each class (labels.toxic)."""
-    sample = labelled_sample(documents, labels, "toxic", per_class, fold=fold)
-    return fit_toxicity(sample["text"].tolist(), sample["label"].to_numpy())
+    return fit_on_labelled(documents, labels, "toxic", fit_toxicity, per_class=per_class, fold=fold)
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
