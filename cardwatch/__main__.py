@@ -19,6 +19,7 @@ from cardwatch.plans import features, ingest, messages, models, streams, workflo
 JOBS = {
     "ingest_history_files": ingest.ingest_history_files,
     "ingest_new_files": ingest.ingest_new_files,
+    "ingest_upload_objects": ingest.ingest_upload_objects,
     "build_feature_table": features.build_feature_table,
     "build_new_feature_table": features.build_new_feature_table,
     "features_with_history_lookback": features.features_with_history_lookback,

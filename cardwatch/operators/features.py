@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.time import night_flag, weekend_flag
-from cardwatch.operators.windows import DEFAULT_BUCKET_SECONDS, Trailing, add_trailing_many
+from cardwatch.operators.windows import Trailing, add_trailing_many
 from cardwatch.schema import (
     AMOUNT,
     CUSTOMER_KEY,
@@ -69,7 +69,6 @@ def extract_features(
     *,
     strategy: str = "prefix",
     amount_scale: int = AMOUNT_SCALE,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     label_delay_seconds: int = 0,
 ) -> DataFrame:
     """Nine transaction columns in, the 23-column feature table out, one row per input row.
@@ -82,7 +81,6 @@ def extract_features(
         add_calendar_flags(tx.select(*TX_NAMES)),
         [(CUSTOMER_KEY, customer_specs(amount_scale)), (TERMINAL_KEY, terminal_specs(label_delay_seconds))],
         strategy=strategy,
-        bucket_seconds=bucket_seconds,
     )
     return out.select(*FEATURE_TABLE_NAMES)
 

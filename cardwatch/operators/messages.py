@@ -59,6 +59,16 @@ _STRICT = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", **_STRICT}
 
 
+def _json_number(value: Column, name: str) -> Column:
+    """``value`` unless it is infinite or comes from text in quotes, both of which the parser takes for numbers.
+
+    Only the words NaN and Infinity pass in quotes, so the text is searched on those rare rows alone.
+    """
+    odd = F.isnan(value) | (F.abs(value) == float("inf"))
+    quoted = F.col("__text").rlike(rf'"{name}"\s*:\s*"')
+    return F.when(F.coalesce(odd, F.lit(False)), F.when(F.isnan(value) & ~quoted, value)).otherwise(value)
+
+
 def parse_messages(messages: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add ``parse_ok``, the typed wire fields (prefixed ``m_``), ``valid`` and ``reason``.
 
@@ -77,11 +87,12 @@ def parse_messages(messages: DataFrame, payload_col: str = "payload") -> DataFra
     # One object and nothing around it but white space (plain string functions, no regex).
     trimmed = F.expr("trim(BOTH ' \t\n\r' FROM __text)")
     looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
-    # Rows the typed parse flagged are parsed once more, generically, to tell a value of
-    # the wrong type (still an object) from text that is no JSON object at all.
-    object_ok = F.when(F.col("__msg._corrupt").isNull(), F.lit(True)).otherwise(
-        F.from_json(F.col("__text"), "map<string,string>", _STRICT).isNotNull()
-    )
+    # A single closing brace at the very end leaves room for one object only. Other rows, and
+    # those the typed parse flagged, are parsed once more, generically, as a list around the text:
+    # a value of the wrong type is still an object; two objects or trailing text are none.
+    plain = F.col("__msg._corrupt").isNull() & (F.instr(trimmed, "}") == F.length(trimmed))
+    listed = F.from_json(F.concat(F.lit("["), F.col("__text"), F.lit("]")), "array<map<string,string>>", _STRICT)
+    object_ok = F.when(F.coalesce(plain, F.lit(False)), F.lit(True)).otherwise(F.size(listed) == 1)
     parse_ok = F.coalesce(F.col("__text").isNotNull() & looks_like_object & object_ok, F.lit(False))
     any_integer_missing = F.lit(False)
     for name in _INTEGER_FEATURES:
@@ -97,6 +108,7 @@ def parse_messages(messages: DataFrame, payload_col: str = "payload") -> DataFra
         typed = F.col(f"__msg.{name}").cast("double")
         if name in _INTEGER_FEATURES:
             typed = F.coalesce(typed, F.col(f"__relaxed.{name}"))
+        typed = _json_number(typed, name)
         values[f"v_{name}"] = F.when(F.col("parse_ok"), typed)
     df = df.withColumns(values)
 
@@ -111,7 +123,13 @@ def parse_messages(messages: DataFrame, payload_col: str = "payload") -> DataFra
     df = df.withColumn("reason", reason)
     df = df.withColumn("valid", F.col("reason").isNull())
 
-    fields = {f"m_{name}": F.when(F.col("parse_ok"), F.col(f"__msg.{name}")) for name, _ in WIRE_COLUMNS}
+    fields = {
+        f"m_{name}": F.when(
+            F.col("parse_ok"),
+            _json_number(F.col(f"__msg.{name}"), name) if isinstance(dtype, T.DoubleType) else F.col(f"__msg.{name}"),
+        )
+        for name, dtype in WIRE_COLUMNS
+    }
     return df.withColumns(fields).drop("__text", "__msg", "__relaxed")
 
 

@@ -9,24 +9,20 @@ only its group's null-time rows.
 Two strategies give identical results:
 
 ``"prefix"`` (default)
-    Skew-safe.  Rows are first pre-aggregated per (key, second).  For every
-    such point the window sum is ``C(s) - C(s - n - 1)``, where ``C(t)`` is the
-    running total of the key up to second ``t``.  ``C`` is evaluated at data
-    points and at "probe" points ``s - n - 1`` in one pass: the key's timeline is
-    cut into buckets of ``bucket_seconds``, each (key, bucket) gets a running
-    sum in its own window partition, and a small per-key table of bucket
-    totals supplies the prefix of earlier buckets.  A key that carries a third
-    of all rows is thus spread over as many tasks as it has buckets, and the
-    work is linear in the rows instead of rows times frame size.
+    Rows are first aggregated per (key, second). Every frame is then the
+    difference of two running totals of the key, up to ``s`` and up to
+    ``s - n - 1``, so the work is linear whatever the frame's length. A busy key
+    costs one row per distinct second, not one per transaction.
 
 ``"window"``
     Spark's own ``RANGE BETWEEN n PRECEDING AND CURRENT ROW`` frames,
-    partitioned by key.  Fewer shuffles, but every key runs in one task and a
-    sliding frame re-aggregates its buffer, so a busy key costs rows x frame.
+    partitioned by key.  Fewer shuffles, but a sliding frame re-aggregates its
+    buffer, so a busy key costs rows x frame.
 
-Means are exact: values are summed as integers (a fractional value is scaled
-by ``10 ** scale`` and rounded first, e.g. cents for amounts with two
-decimals), so the result does not depend on the order of addition.
+Means are exact: fractional values are summed as whole multiples of
+``10 ** -scale``, so the result does not depend on the order of addition.  A
+value with more decimals than that is an error, and a frame that holds a NaN has
+the mean NaN.
 """
 
 from __future__ import annotations
@@ -41,7 +37,6 @@ from pyspark.sql import types as T
 from cardwatch.functions.time import epoch_seconds
 from cardwatch.schema import TIME
 
-DEFAULT_BUCKET_SECONDS = 3600
 STRATEGIES = ("prefix", "window")
 
 
@@ -74,25 +69,39 @@ class Trailing:
 
 
 def _integral_value(df: DataFrame, spec: Trailing) -> Column:
+    """The value as a whole number of ``10 ** -scale``; null where it is null or NaN."""
     dtype = df.schema[spec.value].dataType
     c = F.col(spec.value)
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.BooleanType)):
         return c.cast("bigint") if spec.scale == 0 else c.cast("bigint") * (10**spec.scale)
-    if isinstance(dtype, T.DecimalType) or spec.scale > 0 or isinstance(dtype, (T.DoubleType, T.FloatType)):
+    if isinstance(dtype, (T.DecimalType, T.DoubleType, T.FloatType)):
         if spec.scale == 0 and not isinstance(dtype, T.DecimalType):
             raise ValueError(
                 f"column {spec.value} is fractional; give the number of decimals to keep as scale"
             )
-        return F.round(c * F.lit(10**spec.scale)).cast("bigint")
+        scaled = c.cast("double") * F.lit(10**spec.scale)
+        whole = F.round(scaled)
+        exact = F.abs(scaled - whole) <= 1e-6 * F.greatest(F.lit(1.0), F.abs(scaled))
+        problem = F.raise_error(F.concat(F.lit(f"{spec.value} has more than {spec.scale} decimals: "), c.cast("string")))
+        return F.when(c.isNull() | F.isnan(c.cast("double")), F.lit(None)).when(exact, whole.cast("decimal(28,0)")).otherwise(
+            problem.cast("decimal(28,0)")
+        )
     raise ValueError(f"column {spec.value} of type {dtype.simpleString()} cannot be averaged")
 
 
-def _mean(total: Column, count: Column, scale: int, empty_value: float | None = None) -> Column:
+def _is_nan(df: DataFrame, value: str) -> Column:
+    """1 where a value is NaN, else 0."""
+    if isinstance(df.schema[value].dataType, (T.DoubleType, T.FloatType)):
+        return F.coalesce(F.isnan(value).cast("bigint"), F.lit(0).cast("bigint"))
+    return F.lit(0).cast("bigint")
+
+
+def _mean(total: Column, count: Column, nans: Column, scale: int, empty_value: float | None = None) -> Column:
     m = total.cast("double") / count.cast("double")
     if scale:
         m = m / F.lit(float(10**scale))
     empty = F.lit(None).cast("double") if empty_value is None else F.lit(float(empty_value))
-    return F.when(count > 0, m).otherwise(empty)
+    return F.when(nans > 0, F.lit(float("nan"))).when(count > 0, m).otherwise(empty)
 
 
 def add_trailing(
@@ -102,10 +111,9 @@ def add_trailing(
     *,
     time_col: str = TIME,
     strategy: str = "prefix",
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Return ``df`` with one added column per spec, computed over ``key``'s trailing frames."""
-    return add_trailing_many(df, [(key, specs)], time_col=time_col, strategy=strategy, bucket_seconds=bucket_seconds)
+    return add_trailing_many(df, [(key, specs)], time_col=time_col, strategy=strategy)
 
 
 def add_trailing_many(
@@ -114,7 +122,6 @@ def add_trailing_many(
     *,
     time_col: str = TIME,
     strategy: str = "prefix",
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Add trailing columns for several keys at once, e.g. customer and terminal windows.
 
@@ -135,7 +142,7 @@ def add_trailing_many(
     names = [s.name for _, specs in groups for s in specs]
     out = df
     for key, specs in groups:
-        stats = trailing_stats(df, key, specs, time_col=time_col, bucket_seconds=bucket_seconds)
+        stats = trailing_stats(df, key, specs, time_col=time_col)
         out = _address(out, key, time_col).join(stats, list(_ADDRESS)).drop(*_ADDRESS)
     return out.select(*df.columns, *names)
 
@@ -150,7 +157,9 @@ def _add_with_range_frames(df: DataFrame, key: str, specs: Sequence[Trailing], t
             cols[spec.name] = F.count(F.lit(1)).over(w)
         else:
             v = _integral_value(df, spec)
-            cols[spec.name] = _mean(F.sum(v).over(w), F.count(v).over(w), spec.scale, spec.empty_value)
+            cols[spec.name] = _mean(
+                F.sum(v).over(w), F.count(v).over(w), F.sum(_is_nan(df, spec.value)).over(w), spec.scale, spec.empty_value
+            )
     return df.withColumns(cols)
 
 
@@ -170,106 +179,41 @@ def _address(df: DataFrame, key: str, time_col: str) -> DataFrame:
     )
 
 
-def trailing_stats(
-    df: DataFrame,
-    key: str,
-    specs: Sequence[Trailing],
-    *,
-    time_col: str = TIME,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-) -> DataFrame:
-    """One row per (key, second) present in ``df`` with every spec's value, by prefix sums.
+def trailing_stats(df: DataFrame, key: str, specs: Sequence[Trailing], *, time_col: str = TIME) -> DataFrame:
+    """One row per (key, second) present in ``df`` with every spec's value, by running totals.
 
     Rows are keyed by the address columns ``__key_null, __key, __sec_null,
     __sec``; join them to rows carrying the same address.
     """
-    if bucket_seconds <= 0:
-        raise ValueError("bucket_seconds must be positive")
-    # Offsets o at which the running total C(s - o) is needed: s - delay - n - 1 below
-    # every frame, and s - delay above a delayed frame (C(s) itself is the data event).
-    offsets = sorted({sp.seconds + sp.delay + 1 for sp in specs} | {sp.delay for sp in specs if sp.delay > 0})
-    values = sorted({(s.value, s.scale) for s in specs if s.value is not None})
-
-    # Null keys and null seconds are carried as (flag, coalesced value) pairs so
-    # that every grouping and join below is a plain equi-join.
     kn, kv, sn, sv = _ADDRESS
-    addressed = _address(df, key, time_col)
-
-    # Measures per (key, second): row count, and per value its non-null count and sum.
-    measures = ["__n"]
+    values = sorted({(s.value, s.scale) for s in specs if s.value is not None})
     aggs = [F.count(F.lit(1)).alias("__n")]
-    value_cols = {}
-    for i, (v, scale) in enumerate(values):
-        iv = _integral_value(df, Trailing("_", 0, v, scale))
-        value_cols[(v, scale)] = i
-        aggs.append(F.count(iv).alias(f"__c{i}"))
-        aggs.append(F.coalesce(F.sum(iv), F.lit(0).cast("bigint")).alias(f"__x{i}"))
-        measures += [f"__c{i}", f"__x{i}"]
-    points = addressed.groupBy(kn, kv, sn, sv).agg(*aggs)
-
-    # One data event per point and one probe per point and offset, at s - offset.  Null-time
-    # points (second 0, flag set) form groups of their own: their probes find nothing
-    # before them, so their frame is their key's null-time group, for every length.
-    zero = F.lit(0).cast("bigint")
-    events_array = [F.struct(F.col(sv).alias("t"), F.lit(-1).alias("w"), *[F.col(m).alias(m) for m in measures])]
-    for o in offsets:
-        events_array.append(
-            F.struct((F.col(sv) - F.lit(o)).alias("t"), F.lit(o).alias("w"), *[zero.alias(m) for m in measures])
-        )
-    events = (
-        points.select(kn, kv, sn, F.col(sv).alias("__tag"), F.explode(F.array(*events_array)).alias("e"))
-        .select(kn, kv, sn, "__tag", "e.*")
-        .withColumn("__b", F.floor(F.col("t") / F.lit(bucket_seconds)))
-    )
+    for i, (value, scale) in enumerate(values):
+        whole = _integral_value(df, Trailing("_", 0, value, scale))
+        aggs += [F.count(whole).alias(f"__c{i}"), F.sum(whole).alias(f"__x{i}"), F.sum(_is_nan(df, value)).alias(f"__z{i}")]
+    points = _address(df, key, time_col).groupBy(*_ADDRESS).agg(*aggs)
 
-    # Running totals inside each (key, bucket); data sorts before probes of the same second.
-    in_bucket = Window.partitionBy(kn, kv, sn, "__b").orderBy("t", "w").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    running = events.select(
-        kn,
-        kv,
-        sn,
-        "__b",
-        "__tag",
-        "w",
-        *[F.col(m).alias(f"__d{m}") for m in measures],
-        *[F.sum(m).over(in_bucket).alias(m) for m in measures],
-    )
-
-    # Totals of all earlier buckets of the key: at most one row per bucket, bounded by
-    # the time span, not by the number of rows.  Grouping on the window's own
-    # partitioning keys needs no further shuffle.
-    earlier = Window.partitionBy(kn, kv, sn).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    bucket_totals = running.groupBy(kn, kv, sn, "__b").agg(*[F.sum(f"__d{m}").alias(m) for m in measures])
-    prefixes = bucket_totals.select(
-        kn, kv, sn, "__b", *[F.coalesce(F.sum(m).over(earlier), zero).alias(f"__p{m}") for m in measures]
-    )
+    # Null-time points are partitions of their own, with one row for each key.
+    timeline = Window.partitionBy(kn, kv, sn).orderBy(sv)
 
-    cumulative = running.join(prefixes, [kn, kv, sn, "__b"]).select(
-        kn, kv, sn, "__tag", "w", *[(F.col(m) + F.col(f"__p{m}")).alias(m) for m in measures]
-    )
-    ends = [-1] + offsets
-    per_point = cumulative.groupBy(kn, kv, sn, "__tag").agg(
-        *[F.sum(F.when(F.col("w") == e, F.col(m))).alias(f"{m}#{e}") for e in ends for m in measures]
-    )
+    def total(measure: str, back: int) -> Column:
+        """Running total of the key up to ``back`` seconds before the point."""
+        frame = timeline.rangeBetween(Window.unboundedPreceding, -back if back else Window.currentRow)
+        return F.coalesce(F.sum(measure).over(frame), F.lit(0))
 
-    def framed(m: str, spec: Trailing) -> Column:
-        lower = F.col(f"{m}#{spec.seconds + spec.delay + 1}")
-        if spec.delay == 0:
-            return F.col(f"{m}#-1") - lower
-        # A null-time point's frame stays its null-time group.
-        return F.when(F.col(sn), F.col(f"{m}#-1")).otherwise(F.col(f"{m}#{spec.delay}")) - lower
+    def framed(measure: str, spec: Trailing) -> Column:
+        inside = total(measure, spec.delay) - total(measure, spec.delay + spec.seconds + 1)
+        return F.when(F.col(sn), F.coalesce(F.col(measure), F.lit(0))).otherwise(inside)
 
-    out_cols = {}
+    out = []
     for spec in specs:
         if spec.value is None:
-            out_cols[spec.name] = framed("__n", spec)
+            out.append(framed("__n", spec).alias(spec.name))
         else:
-            i = value_cols[(spec.value, spec.scale)]
-            out_cols[spec.name] = _mean(framed(f"__x{i}", spec), framed(f"__c{i}", spec), spec.scale, spec.empty_value)
-    stats = per_point.withColumnRenamed("__tag", sv)
-    return stats.select(kn, kv, sn, sv, *[c.alias(name) for name, c in out_cols.items()])
+            i = values.index((spec.value, spec.scale))
+            sums = [framed(f"__{m}{i}", spec) for m in "xcz"]
+            out.append(_mean(*sums, spec.scale, spec.empty_value).alias(spec.name))
+    return points.select(*_ADDRESS, *out)
 
 
 def rolling_count(

@@ -68,7 +68,8 @@ def publish_features(spark: SparkSession, features: DataFrame, topic: str) -> Da
     """Publish feature rows to ``topic`` in time order and return what was sent: seq, TRANSACTION_ID, payload.
 
     Message ids continue after the topic's last one, so they stay unique in
-    the topic; ``seq`` is the position in this send, from 1.
+    the topic; ``seq`` is the position in this send, from 1.  Numbering reads its
+    rows several times, so ``features`` should be a stored table.
     """
     start = last_message_id(spark, topic)
     publish(feature_messages(features, first_id=start + 1), topic)
@@ -83,7 +84,9 @@ def publish_features(spark: SparkSession, features: DataFrame, topic: str) -> Da
 def publish_new_transactions(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
     """Export the new-period feature rows as JSON messages in time order and wait for every send."""
     topic = topic or new_work_dir(spark, "transactions-topic")
-    return publish_features(spark, feature_table(datasets.new_transactions(spark, data_dir)), topic)
+    path = new_work_dir(spark, "new-features")
+    feature_table(datasets.new_transactions(spark, data_dir)).write.parquet(path)
+    return publish_features(spark, spark.read.parquet(path), topic)
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,10 +20,8 @@ from cardwatch.operators.features import extract_features as feature_table
 from cardwatch.operators.routing import route
 from cardwatch.plans import datasets
 from cardwatch.schema import LABEL, TIME
-from cardwatch.session import new_work_dir
+from cardwatch.session import ensure_checkpoint_dir, new_work_dir
 
-# Boosting rounds used by the jobs below; the classifier accepts up to 50.
-JOB_ROUNDS = 20
 # The hold-out period starts at 2025-08-01 00:00:00 UTC, as epoch seconds (independent of the session zone).
 HOLDOUT_START_EPOCH = 1754006400
 
@@ -34,13 +32,14 @@ def _materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def fit_on_features(spark: SparkSession, features: DataFrame, rounds: int = JOB_ROUNDS) -> PipelineModel:
-    """Fit the classifier on labelled, complete feature rows (written out first)."""
+def fit_on_features(spark: SparkSession, features: DataFrame, rounds: int = classifier.MAX_ROUNDS) -> PipelineModel:
+    """Fit the classifier on all labelled feature rows (written out first)."""
+    ensure_checkpoint_dir(spark)
     rows = _materialize(spark, classifier.labelled_training_rows(features), "training-rows")
     return classifier.train_classifier(rows, max_iter=rounds)
 
 
-def fit_on_history(spark: SparkSession, data_dir: str, rounds: int = JOB_ROUNDS) -> PipelineModel:
+def fit_on_history(spark: SparkSession, data_dir: str, rounds: int = classifier.MAX_ROUNDS) -> PipelineModel:
     return fit_on_features(spark, feature_table(datasets.history(spark, data_dir)), rounds)
 
 
@@ -104,7 +103,7 @@ def evaluate_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_report(spark, scored)
 
 
-def train_boosted_forest(spark: SparkSession, data_dir: str, rounds: int = 8) -> DataFrame:
+def train_boosted_forest(spark: SparkSession, data_dir: str, rounds: int = classifier.MAX_ROUNDS) -> DataFrame:
     """Boost forests of six trees per round on history; one row per round with the training log loss."""
     rows = _materialize(spark, classifier.labelled_training_rows(feature_table(datasets.history(spark, data_dir))), "forest-rows")
     work = new_work_dir(spark, "boosted-forest")

@@ -22,39 +22,39 @@ from pyspark.sql import functions as F
 
 from cardwatch.schema import RAW_TX_SCHEMA, SOURCE_FILE, TX_COLUMNS, TX_NAMES
 
-# Builtins and standard-library callables a pickled DataFrame may reference.
-_SAFE_GLOBALS = {
-    ("builtins", "slice"),
-    ("builtins", "tuple"),
-    ("builtins", "list"),
-    ("builtins", "dict"),
-    ("builtins", "set"),
-    ("builtins", "frozenset"),
-    ("builtins", "bytearray"),
-    ("builtins", "complex"),
-    ("builtins", "object"),
-    ("copyreg", "_reconstructor"),
-    ("collections", "OrderedDict"),
-    ("functools", "partial"),
-    ("datetime", "datetime"),
-    ("datetime", "date"),
-    ("datetime", "timedelta"),
-    ("datetime", "timezone"),
-    ("zoneinfo", "ZoneInfo"),
-    ("pytz", "_UTC"),
-    ("pytz", "_p"),
-    ("pytz", "utc"),
-    ("numpy", "ndarray"),
-    ("numpy", "dtype"),
-    ("numpy.core.multiarray", "_reconstruct"),
-    ("numpy.core.multiarray", "scalar"),
-    ("numpy._core.multiarray", "_reconstruct"),
-    ("numpy._core.multiarray", "scalar"),
-    ("numpy.core.numeric", "_frombuffer"),
-    ("numpy._core.numeric", "_frombuffer"),
+# Exactly the classes and functions that pickled pandas frames refer to, and no others of their modules.
+_ALLOWED = {
+    "__builtin__": {"slice"},
+    "_codecs": {"encode"},
+    "builtins": {"bytearray", "dict", "frozenset", "list", "set", "slice", "tuple"},
+    "copyreg": {"_reconstructor"},
+    "datetime": {"date", "datetime", "timedelta", "timezone"},
+    "numpy": {"dtype", "ndarray"},
+    "numpy.core.multiarray": {"_reconstruct", "scalar"},
+    "numpy._core.multiarray": {"_reconstruct", "scalar"},
+    "numpy.core.numeric": {"_frombuffer"},
+    "numpy._core.numeric": {"_frombuffer"},
+    "pandas._libs.arrays": {"__pyx_unpickle_NDArrayBacked"},
+    "pandas._libs.internals": {"_unpickle_block"},
+    "pandas._libs.missing": {"NA"},
+    "pandas._libs.tslibs.nattype": {"_nat_unpickle"},
+    "pandas._libs.tslibs.offsets": {"Day"},
+    "pandas._libs.tslibs.timestamps": {"_unpickle_timestamp"},
+    "pandas.core.arrays.boolean": {"BooleanArray", "BooleanDtype"},
+    "pandas.core.arrays.categorical": {"Categorical"},
+    "pandas.core.arrays.datetimes": {"DatetimeArray"},
+    "pandas.core.arrays.floating": {"Float64Dtype", "FloatingArray"},
+    "pandas.core.arrays.integer": {"Int64Dtype", "IntegerArray"},
+    "pandas.core.arrays.string_": {"StringArray", "StringDtype"},
+    "pandas.core.dtypes.dtypes": {"CategoricalDtype", "DatetimeTZDtype"},
+    "pandas.core.frame": {"DataFrame"},
+    "pandas.core.indexes.base": {"Index", "_new_Index"},
+    "pandas.core.indexes.datetimes": {"DatetimeIndex", "_new_DatetimeIndex"},
+    "pandas.core.indexes.range": {"RangeIndex"},
+    "pandas.core.internals.managers": {"BlockManager"},
+    "pytz": {"_UTC", "_p"},
+    "zoneinfo": {"ZoneInfo"},
 }
-# Module prefixes whose classes may be loaded: pandas' data structures and NumPy dtypes.
-_SAFE_PREFIXES = ("pandas.core.", "pandas._libs.", "numpy.dtypes")
 
 
 class RejectedPickle(pickle.UnpicklingError):
@@ -63,7 +63,7 @@ class RejectedPickle(pickle.UnpicklingError):
 
 class _AllowListUnpickler(pickle.Unpickler):
     def find_class(self, module: str, name: str):
-        if (module, name) in _SAFE_GLOBALS or module.startswith(_SAFE_PREFIXES):
+        if "." not in name and name in _ALLOWED.get(module, ()):
             return super().find_class(module, name)
         raise RejectedPickle(f"class {module}.{name} is not allowed in an upload file")
 
@@ -106,7 +106,10 @@ def conform_frame(frame: pd.DataFrame, path: str) -> pd.DataFrame:
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            frame = load_frame(bytes(content) if content is not None else b"")
+            try:
+                frame = load_frame(bytes(content) if content is not None else b"")
+            except RejectedPickle as problem:
+                raise RejectedPickle(f"upload file {path}: {problem}") from problem
             if len(frame):
                 yield conform_frame(frame, path)
 

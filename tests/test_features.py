@@ -1,3 +1,5 @@
+import math
+import re
 from datetime import datetime, timedelta, timezone
 from fractions import Fraction
 
@@ -6,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from cardwatch.operators.features import extract_features
-from cardwatch.operators.windows import Trailing, add_trailing
+from cardwatch.operators.windows import Trailing, add_trailing, trailing_stats
 from cardwatch.schema import FEATURE_TABLE_NAMES, TX_SCHEMA
 
 UTC = timezone.utc
@@ -150,7 +152,7 @@ def test_windows_agree_with_brute_force(spark, draw_rows):
     df = spark.createDataFrame(rows, TX_SCHEMA)
     specs = [Trailing("n", 86400), Trailing("avg", 86400, "TX_AMOUNT", 2), Trailing("n7", 604800)]
     for strategy in ("prefix", "window"):
-        got = add_trailing(df, "CUSTOMER_ID", specs, strategy=strategy, bucket_seconds=7200).collect()
+        got = add_trailing(df, "CUSTOMER_ID", specs, strategy=strategy).collect()
         got_sorted = sorted(((r["TRANSACTION_ID"], r["n"], r["avg"], r["n7"]) for r in got), key=lambda x: (x[0], x[1]))
         exp1 = _brute_force(rows, 2, 4, 86400)
         exp7 = _brute_force(rows, 2, 4, 604800)
@@ -169,13 +171,14 @@ def test_feature_plan_stays_in_the_jvm(spark):
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
-def test_a_hot_key_is_split_over_bucket_partitions(spark):
-    df = spark.createDataFrame(GOLDEN, TX_SCHEMA)
-    plan = extract_features(df)._jdf.queryExecution().executedPlan().toString()
-    # Running totals are partitioned by (key, null flag, bucket), never by the key alone over raw rows.
-    assert "__b" in plan
-    windows = [line for line in plan.splitlines() if "windowspecdefinition(" in line]
-    assert windows and all("__b" in line for line in windows)
+def test_running_totals_read_one_row_per_second(spark):
+    """A busy key's window gets its distinct seconds, already summed up, and never its single transactions."""
+    start = datetime(2025, 5, 1, tzinfo=UTC)
+    rows = [tx_row(i, start + timedelta(seconds=i % 10), 1, 1, 1.0, 0) for i in range(2000)]
+    stats = trailing_stats(spark.createDataFrame(rows, TX_SCHEMA), "CUSTOMER_ID", [Trailing("n", 86400)])
+    assert sorted(r["n"] for r in stats.collect()) == [200 * k for k in range(1, 11)]
+    plan = stats._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Window") < plan.index("Aggregate") and plan.count("Aggregate") == 1
 
 
 def _brute_force_delayed(rows, key_idx, value_idx, n, delay):
@@ -210,7 +213,7 @@ def test_delayed_frames_agree_with_brute_force(spark, draw_rows, delay):
     for strategy in ("prefix", "window"):
         got = sorted(
             (r["TRANSACTION_ID"], r["n"], r["avg"])
-            for r in add_trailing(df, "CUSTOMER_ID", specs, strategy=strategy, bucket_seconds=7200).collect()
+            for r in add_trailing(df, "CUSTOMER_ID", specs, strategy=strategy).collect()
         )
         for g, e in zip(got, expected):
             assert g[0] == e[0] and g[1] == e[1], (strategy, g, e)
@@ -223,3 +226,21 @@ def test_label_delay_keeps_own_label_out(spark):
     assert rows[8]["TERMINAL_ID_RISK_1DAY_WINDOW"] == 0.0  # alone on its terminal: empty delayed frame
     assert rows[2]["TERMINAL_ID_RISK_1DAY_WINDOW"] == 0.0  # only row 1 (label 0) is older
     assert rows[3]["TERMINAL_ID_RISK_30DAY_WINDOW"] == pytest.approx(0.5)  # rows 1 and 2
+
+
+def test_nan_and_unexpected_decimals(spark):
+    schema = "TRANSACTION_ID long, TX_DATETIME timestamp, CUSTOMER_ID long, TX_AMOUNT double"
+    day = datetime(2025, 5, 1)
+    rows = [(1, day, 7, 1.5), (2, day + timedelta(hours=1), 7, float("nan")), (3, day + timedelta(days=3), 7, 1e18)]
+    means = add_trailing(spark.createDataFrame(rows, schema), "CUSTOMER_ID", [Trailing("avg", 86400, "TX_AMOUNT", 2)])
+    got = {r["TRANSACTION_ID"]: r["avg"] for r in means.collect()}
+    assert got[1] == 1.5 and math.isnan(got[2]) and got[3] == 1e18
+    fine = spark.createDataFrame([(1, day, 7, 0.004)], schema)
+    with pytest.raises(Exception, match="more than 2 decimals"):
+        add_trailing(fine, "CUSTOMER_ID", [Trailing("avg", 86400, "TX_AMOUNT", 2)]).collect()
+
+
+def test_feature_plan_shuffles(spark):
+    """One grouping and one join for each of the two keys need no more than eight exchanges."""
+    plan = extract_features(spark.createDataFrame(GOLDEN, TX_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\b(?:Broadcast)?Exchange\b", plan)) <= 8

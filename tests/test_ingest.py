@@ -5,7 +5,7 @@ import uuid
 import pandas as pd
 import pytest
 
-from cardwatch.plans.ingest import ingest_upload_folder
+from cardwatch.plans.ingest import ingest_upload_folder, ingest_upload_objects
 from cardwatch.sources.files import glob_to_regex, list_files
 from cardwatch.sources.pickles import RejectedPickle, load_frame, read_upload_files
 from cardwatch.schema import TX_NAMES
@@ -103,3 +103,25 @@ def test_second_ingest_replaces_the_first(spark, scratch):
     second = ingest_upload_folder(spark, scratch, table, location=location)
     assert sorted(r["TRANSACTION_ID"] for r in second.collect()) == [1, 2, 3]
     assert second.columns == TX_NAMES
+
+
+@pytest.mark.parametrize(
+    "module, name",
+    [("pandas.core.frame", "DataFrame.eval"), ("pandas.core.computation.eval", "eval"), ("pandas.core.frame", "sys.modules"), ("builtins", "len")],
+)
+def test_uploads_cannot_reach_other_names(module, name):
+    # Made up for the test: a pickle that only looks a name up.
+    payload = b"\x80\x04" + b"".join(b"\x8c" + bytes([len(x)]) + x.encode() for x in (module, name)) + b"\x93."
+    with pytest.raises(RejectedPickle):
+        load_frame(payload)
+
+
+def test_upload_objects_replace_the_table(spark, small_dir):
+    objects = spark.read.parquet(f"{small_dir}/upload_files.parquet").toPandas()
+    wanted = [load_frame(c) for p, c in zip(objects["path"], objects["content"]) if p.endswith(".pkl") and "/archive/" not in p]
+    for _ in range(2):
+        rows = ingest_upload_objects(spark, small_dir, f"uploads_{uuid.uuid4().hex[:8]}")
+        assert rows.columns == TX_NAMES
+        assert rows.count() == sum(len(f) for f in wanted) > 0
+    total = sum(pd.to_numeric(f["TX_AMOUNT"]).sum() for f in wanted)
+    assert rows.agg({"TX_AMOUNT": "sum"}).first()[0] == pytest.approx(total)

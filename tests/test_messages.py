@@ -196,3 +196,24 @@ def test_a_second_publish_continues_the_topic(spark, scratch):
     assert first.count() == len(GOLDEN)
     ids = [r[0] for r in spark.read.parquet(topic).select("message_id").collect()]
     assert sorted(ids) == list(range(1, 2 * len(GOLDEN) + 1))
+
+
+def test_only_one_object_and_real_numbers_are_valid(spark):
+    # Made-up messages for the test.
+    import json
+
+    good = {name: 1 for name in WIRE_NAMES}
+    text = json.dumps(good)
+    quoted = {
+        "int inf": json.dumps(good | {"TX_DURING_NIGHT": "Infinity"}),
+        "int nan": json.dumps(good | {"TX_DURING_NIGHT": "NaN"}),
+        "decimal inf": json.dumps(good | {"TX_AMOUNT": "Infinity"}),
+        "decimal nan": json.dumps(good | {"TX_AMOUNT": "NaN"}),
+    }
+    cases = {"good": text, "two": text + text, "junk": text + " junk }", "brace": json.dumps(good | {"note": "a } b"}), **quoted}
+    rows = [(name, bytearray(t.encode())) for name, t in cases.items()]
+    parsed = parse_messages(spark.createDataFrame(rows, "name string, payload binary"))
+    got = {r["name"]: r for r in parsed.collect()}
+    assert {n for n, r in got.items() if r["valid"]} == {"good", "brace"}
+    assert {n for n, r in got.items() if not r["parse_ok"]} == {"two", "junk"}
+    assert got["decimal nan"]["m_TX_AMOUNT"] is None
