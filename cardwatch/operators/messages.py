@@ -138,12 +138,12 @@ def decoded_fields() -> list[str]:
     return [f"m_{n}" for n in WIRE_NAMES]
 
 
-def decoded_as_feature_rows(parsed: DataFrame) -> DataFrame:
-    """The 23 feature-table columns from a parsed message, TX_DATETIME back to a timestamp."""
+def decoded_as_feature_rows(parsed: DataFrame, *keep: str) -> DataFrame:
+    """The 23 feature-table columns from a parsed message, TX_DATETIME back to a timestamp, and the columns ``keep``."""
     cols = []
     for name in FEATURE_TABLE_NAMES:
         c = F.col(f"m_{name}")
         if name == TIME:
             c = F.timestamp_seconds(c)
         cols.append(c.alias(name))
-    return parsed.select(*cols)
+    return parsed.select(*cols, *keep)

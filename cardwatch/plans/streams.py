@@ -25,9 +25,9 @@ from cardwatch.streaming import inference
 TOPIC_FILE = "tx_messages.parquet"
 
 
-def message_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset's transaction topic as a stream, from its earliest message."""
-    return read_topic_stream(spark, data_dir, file_glob=TOPIC_FILE, max_files_per_trigger=max_files_per_trigger)
+    return read_topic_stream(spark, data_dir, file_glob=TOPIC_FILE)
 
 
 def new_sinks(spark: SparkSession, work: str) -> inference.Sinks:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
@@ -33,6 +34,17 @@ def new_work_dir(spark: SparkSession, name: str, root: str | None = None) -> str
     return f"{base}/cardwatch/{name}-{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the storage Spark reads; every other error is raised."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``SparkContext.setCheckpointDir`` at the shared folder for ``Dataset.checkpoint``."""
     sc = spark.sparkContext

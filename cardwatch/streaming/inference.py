@@ -29,11 +29,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.models import classifier
 from cardwatch.operators.messages import decoded_as_feature_rows, parse_messages
-from cardwatch.operators.routing import attach_replies, error_reason, route
+from cardwatch.operators.routing import error_reason, route
 from cardwatch.schema import FEATURE_TABLE_NAMES, FEATURE_TABLE_SCHEMA, MODEL_FEATURES, ROUTE_ERROR, ROUTE_FRAUD, ROUTE_NORMAL
 from cardwatch.sources.tables import create_empty_table
 
 DELIVERY = "delivery"
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 FRAUD_SCHEMA = T.StructType(
     [T.StructField("message_id", T.LongType()), T.StructField("score", T.DoubleType()), T.StructField("payload", T.StringType())]
@@ -64,15 +65,18 @@ class Sinks:
 
 
 def provision_normal_table(spark: SparkSession, name: str, location: str) -> None:
-    """Create the normal-transactions table, partitioned by delivery so retried batches replace themselves."""
-    schema = T.StructType(FEATURE_TABLE_SCHEMA.fields + [T.StructField(DELIVERY, T.StringType())])
+    """Create the normal-transactions table, partitioned by delivery so retried batches replace themselves.
+
+    Each row also names the message it came from.
+    """
+    origin = [T.StructField("message_id", T.LongType()), T.StructField(DELIVERY, T.StringType())]
+    schema = T.StructType(FEATURE_TABLE_SCHEMA.fields + origin)
     create_empty_table(spark, name, schema, location, partition_by=[DELIVERY])
 
 
 def route_with_replies(messages: DataFrame, replies: DataFrame) -> DataFrame:
-    """Decode messages and route them by the scoring endpoint's replies (a lookup on message id)."""
-    parsed = parse_messages(messages)
-    scored = attach_replies(parsed, replies)
+    """Decode messages and route them by the scoring endpoint's replies, a lookup with one row per message id."""
+    scored = parse_messages(messages).join(replies, "message_id", "left")
     return scored.withColumns(
         {
             "route": route(F.col("valid"), F.col("score")),
@@ -135,11 +139,15 @@ class RoutedBatchWriter:
         table = self.sinks.normal_table
         if not spark.catalog.tableExists(table):
             raise LookupError(f"table {table} does not exist; the normal sink never creates it")
-        rows = decoded_as_feature_rows(routed.filter(F.col("route") == ROUTE_NORMAL))
+        rows = decoded_as_feature_rows(routed.filter(F.col("route") == ROUTE_NORMAL), "message_id")
         columns = spark.table(table).columns
         if DELIVERY in columns:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-            rows.withColumn(DELIVERY, F.lit(part)).select(*columns).write.insertInto(table, overwrite=True)
+            before = spark.conf.get(OVERWRITE_MODE)
+            spark.conf.set(OVERWRITE_MODE, "dynamic")
+            try:
+                rows.withColumn(DELIVERY, F.lit(part)).select(*columns).write.insertInto(table, overwrite=True)
+            finally:
+                spark.conf.set(OVERWRITE_MODE, before)
         else:
             rows.select(*columns).write.insertInto(table)
 

@@ -4,10 +4,12 @@ import uuid
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cardwatch.plans.ingest import ingest_upload_folder, ingest_upload_objects
 from cardwatch.sources.files import glob_to_regex, list_files
 from cardwatch.sources.pickles import RejectedPickle, load_frame, read_upload_files
+from cardwatch.sources.tables import overwrite_table
 from cardwatch.schema import TX_NAMES
 from tests.test_features import GOLDEN
 
@@ -125,3 +127,14 @@ def test_upload_objects_replace_the_table(spark, small_dir):
         assert rows.count() == sum(len(f) for f in wanted) > 0
     total = sum(pd.to_numeric(f["TX_AMOUNT"]).sum() for f in wanted)
     assert rows.agg({"TX_AMOUNT": "sum"}).first()[0] == pytest.approx(total)
+
+
+def test_failed_overwrite_keeps_the_old_rows(spark, scratch):
+    name = f"kept_{uuid.uuid4().hex[:8]}"
+    good = spark.range(5)
+    assert overwrite_table(spark, good, name, scratch).count() == 5
+    with pytest.raises(Exception, match="stop here"):
+        overwrite_table(spark, good.select(F.raise_error(F.lit("stop here")).cast("long").alias("id")), name, scratch)
+    assert spark.table(name).count() == 5
+    assert overwrite_table(spark, spark.table(name).where("id > 2"), name, scratch).count() == 2
+    assert overwrite_table(spark, good.selectExpr("id", "'x' AS note"), name, scratch).columns == ["id", "note"]

@@ -38,6 +38,17 @@ def test_retried_batches_leave_one_copy(spark, small_dir, scratch):
     assert inference.read_error_topic(spark, sinks).count() == 2 * counts.get("error", 0)
     assert inference.read_normal_table(spark, sinks).count() == 2 * counts.get("normal", 0)
     assert inference.read_decisions(spark, sinks).count() == 2 * routed.count()
+    fraud, errors = messages.fraud_messages(routed), messages.error_messages(routed)
+    normal = routed.filter("route = 'normal'").select("message_id", F.col("m_TRANSACTION_ID").alias("TRANSACTION_ID"))
+    stored = (
+        (inference.read_fraud_topic(spark, sinks), fraud),
+        (inference.read_error_topic(spark, sinks), errors),
+        (spark.table(sinks.normal_table), normal),
+    )
+    for sink, sent in stored:  # no row of any sink is lost, doubled or changed
+        cols = sent.columns
+        hashed = [F.xxhash64(*cols).alias("row")]
+        assert _multiset(sink.select(hashed), ["row"]) == _multiset(sent.union(sent).select(hashed), ["row"])
 
 
 def test_normal_sink_never_creates_its_table(spark, small_dir, scratch):
