@@ -72,6 +72,27 @@ def test_repeated_lines(spark):
     assert lines.drop_repeated_lines(documents(spark, [])).count() == 0
 
 
+def test_lines_with_several_changed_words_are_found(spark):
+    rng = random.Random(11)
+    vocabulary = prose(rng, 3000).split()
+    cases = [(5, 1), (8, 1), (12, 2), (30, 2), (30, 4), (60, 4), (60, 8)]
+    texts, alike = [], {}
+    for words, changed in cases:
+        for _ in range(60):
+            line = rng.choices(vocabulary, k=words)
+            other = list(line)
+            for i in rng.sample(range(words), changed):
+                other[i] = rng.choice([w for w in vocabulary if len(w) == len(line[i])])
+            one, two = " ".join(line), " ".join(other)
+            if sum(a != b for a, b in zip(one, two)) <= 0.2 * len(one):
+                alike[len(texts) + 1] = words, changed
+            texts += [one, two]
+    found = {r.doc_id for r in lines.repeated_lines(documents(spark, texts)).collect()}
+    for case in cases:
+        pairs = [i for i, c in alike.items() if c == case]
+        assert len(pairs) >= 20 and sum(i in found for i in pairs) >= 0.9 * len(pairs), case
+
+
 def test_rule_counts_match_brute_force():
     rng = random.Random(7)
     texts = [None, "", "a\na\n\n\na", "x " * 20, "\x1c a b \n", "a b c d e f g h i a b c d e f g h i j", "#1 <b> 100% $5\n" * 3, prose(rng, 500)]
