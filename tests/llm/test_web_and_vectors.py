@@ -71,3 +71,20 @@ def test_nearest_vectors_match_brute_force(spark):
         own = own.sort_values("rank")
         assert own.vec_id.tolist() == want.tolist() and own.score.tolist() == pytest.approx(scores[want].tolist())
     assert neighbours.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    def page(story, visits):
+        return f"<p>Home</p><p>About us</p><p>{story * 20}</p><p>Visits: {visits}</p><p>Imprint</p>"
+
+    rows = [(i, f"{'https' if i % 2 else 'http'}://a.example/news/1?from={i}", page("first story ", i // 3)) for i in range(6)]
+    rows += [(6, "http://a.example/news/2", page("second story ", 9))]
+    rows += [(i, f"http://b.example/x?from={i}", page("only story ", 1)) for i in (7, 8)]
+    table = spark.createDataFrame(rows, "page_id int, url string, html string").coalesce(1)
+    ordered = table.selectExpr("page_id", "url", "split(url, '/')[2] host", "split(url, '[?]')[0] path", "html").orderBy("page_id").toPandas()
+    ordered["lines"] = [pages.page_lines(x)[0] for x in ordered.html]
+    got = {r.page_id: r.text for part in pages._without_template(iter([ordered[:4], ordered[4:]])) for r in part.itertuples()}
+    assert all(got[i] == f"{('first story ' * 20).strip()} Visits: {i // 3}" for i in range(6))
+    assert got[6] == f"{('second story ' * 20).strip()} Visits: 9"
+    assert got[7] == got[8] == f"Home About us {('only story ' * 20).strip()} Visits: 1 Imprint"
+    assert all(r.text for r in pages.main_text(table).collect())
