@@ -24,7 +24,7 @@ def topic_of(text: Column) -> Column:
     """A rough topic from what a text contains."""
     return (
         F.when(text.contains(" | "), "tables")
-        .when(F.lower(F.substring(text, -400, 400)).rlike("licen[sc]ed? |copyright"), "licences")
+        .when(F.lower(text).rlike("licen[sc]ed? |copyright"), "licences")
         .when(text.contains("@"), "contacts")
         .when(text.isNull() | (text == ""), "empty")
         .otherwise("prose")

@@ -158,6 +158,13 @@ def test_mixture_reaches_its_targets(spark, corpus):
     assert mixing.sample_mixture(documents(spark, [])).count() == 0
 
 
+def test_licence_notices_count_wherever_they_stand(spark):
+    filler = "plain words " * 100
+    texts = [f"Copyright by nobody. {filler}", f"{filler} licensed under no terms {filler}", f"{filler} copyright", filler]
+    topics = [r.topic for r in documents(spark, texts).orderBy("doc_id").select(mixing.topic_of(F.col("text")).alias("topic")).collect()]
+    assert topics == ["licences"] * 3 + ["prose"]
+
+
 def labelled(spark, small_dir):
     docs, labels = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "labels"))
     return docs, labels
