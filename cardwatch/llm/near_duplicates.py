@@ -9,14 +9,14 @@ together, and their exact Jaccard similarity decides.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.grouping import group_similar
+from cardwatch.llm.alike_sets import group_alike
 from cardwatch.llm.storage import stored
 from cardwatch.llm.text_blocks import Words, blocks, code_points, mix, windows, words
 
@@ -43,9 +43,11 @@ def _text_words(block: list[str]) -> Words:
     return words(letters, starts, letters > 0)
 
 
-def shingle_sets(block: list[str], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def shingle_sets(
+    block: list[str], width: int, words_of: Callable[[list[str]], Words] = _text_words
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, shingle, count) of each distinct shingle, ordered by text. Shorter texts are one shingle as a whole."""
-    found = _text_words(block)
+    found = words_of(block)
     place, shingle = windows(found, width)
     text = found.text[place] if len(place) else place
     size = np.bincount(found.text, minlength=len(block)) if len(found.text) else np.zeros(len(block), np.int64)
@@ -146,16 +148,10 @@ def near_duplicate_classes(
     members = classes.select("id", F.explode("buckets").alias("bucket"))
 
     def load(ids: DataFrame) -> DataFrame:
-        found = texts.select(F.col("doc_id").alias("id"), "text").join(ids, "id")
-        return shingles_of(found, width).groupBy("id").agg(F.any_value("shingles").alias("content"))
+        found = texts.select(F.col("doc_id").alias("id"), "text").join(ids.hint("merge"), "id")
+        return shingles_of(found, width).groupBy("id").agg(F.min("shingles").alias("tokens"))
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        common = F.size(F.array_intersect("x", "y"))
-        # Sets of very different size can't be similar, and needn't be compared.
-        possible = F.least(F.size("x"), F.size("y")) >= similarity * F.greatest(F.size("x"), F.size("y"))
-        return pairs.where(possible).where(common >= similarity * (F.size("x") + F.size("y") - common))
-
-    groups = group_similar(members, load, similar)
+    groups = group_alike(members, load, percent=round(100 * similarity))
     named = (
         sketches.select("doc_id", "same", "other")
         .join(classes.select("same", "other", "id"), ["same", "other"])

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import labelled, lines, manifest, mixing, near_duplicates, neighbours, packing, pages, quality, rules, spelling, toxicity, urls
+from cardwatch.llm import labelled, lines, manifest, mixing, near_duplicates, neighbours, packing, pages, quality, rules, shingle_join, spelling, toxicity, urls
 from cardwatch.plans.datasets import table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -88,6 +88,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored(documents, toxicity.toxicity_score(F.col("text"), model), fold)
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, n_shingles, component_id): documents that share nine tenths of their word triples, directly or through others."""
+    return shingle_join.similarity_components(table(spark, data_dir, "documents"))
+
+
 def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in the manifest of the documents table, and an audit of tampered copies.
 
