@@ -26,9 +26,10 @@ def rare_tokens(sets: DataFrame, owner: Sequence[str]) -> DataFrame:
 
     Two sets of which each must have a token in common with the other's ``keep`` rarest, meet in one of these tokens.
     """
-    each = sets.select(*owner, "keep", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    each = sets.select(*owner, F.explode("tokens").alias("token"))
     counts = each.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
-    common = each.join(counts, "token").groupBy(*owner, "keep", "size").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("common"))
+    common = each.join(counts, "token").groupBy(*owner).agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("common"))
+    common = common.join(sets.select(*owner, "keep", F.size("tokens").alias("size")), [*owner])
     # Tokens that no other set has are the rarest, and are left out.
     left = F.col("keep") - F.col("size") + F.size("common")
     return common.where(left > 0).select(*owner, F.explode(F.slice("common", F.lit(1), left.cast("int"))["token"]).alias("token"))

@@ -41,11 +41,11 @@ def _common(size: np.ndarray, percent: int) -> np.ndarray:
     return (_may_lack(size, percent) + 1) // 2 + 1
 
 
-def first_shingles(documents: DataFrame, *, width: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, same, other, needed, first): two hashes of each set and its first shingles under each order.
+def shingled(documents: DataFrame, *, width: int, percent: int, order: np.uint64, whole: bool = False) -> DataFrame:
+    """(doc_id, n_shingles, same, other, needed, first) of each text with words, and with ``whole`` also all its ``tokens``.
 
-    At least ``needed`` of these are also among the first ones of every alike set. Texts
-    without words are left out.
+    ``same`` and ``other`` are hashes of the whole set, ``first`` its first shingles under
+    ``order``. At least ``needed`` of these are also among the first ones of every alike set.
     """
     key = documents.schema["doc_id"].dataType.simpleString()
 
@@ -58,46 +58,30 @@ def first_shingles(documents: DataFrame, *, width: int, percent: int) -> DataFra
                 held, start, size = np.unique(text, return_index=True, return_counts=True)
                 taken = np.minimum(size, _may_lack(size, percent) + _common(size, percent))
                 chosen = np.arange(len(text)) - np.repeat(start, size) < np.repeat(taken, size)
-                ends = np.cumsum(taken)
-                first = []
-                for order in ORDERS:
-                    placed = mix(shingle ^ order)
-                    first.append(np.split(placed[np.lexsort((placed, text))][chosen].view(np.int64), ends[:-1]))
-                yield pd.DataFrame(
-                    {
-                        "doc_id": batch["doc_id"].iloc[at + held].to_numpy(),
-                        "n_shingles": size,
-                        "same": np.add.reduceat(mix(shingle), start).view(np.int64),
-                        "other": np.add.reduceat(mix(~shingle), start).view(np.int64),
-                        "needed": _common(-(-size * percent // 100), percent),  # as the smallest alike set has
-                        "first": [list(arrays) for arrays in zip(*first)],
-                    }
-                )
-
-    schema = f"doc_id {key}, n_shingles long, same long, other long, needed long, first array<array<long>>"
-    return documents.select("doc_id", F.col("text").cast("string")).mapInPandas(sketch, schema)
-
-
-def whole_sets(documents: DataFrame, width: int) -> DataFrame:
-    """(id, tokens): all distinct shingles of each text, given (id, text)."""
-    key = documents.schema["id"].dataType.simpleString()
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at, block in blocks(batch["text"].tolist()):
-                text, shingle, _ = shingle_sets(block, width, spaced_words)
-                sets = np.split(shingle.view(np.int64), np.searchsorted(text, np.arange(1, len(block))))
-                yield pd.DataFrame({"id": batch["id"].iloc[at : at + len(block)].to_numpy(), "tokens": sets})
-
-    return documents.mapInPandas(cut, f"id {key}, tokens array<long>")
+                placed = mix(shingle ^ order)
+                first = placed[np.lexsort((placed, text))][chosen].view(np.int64)
+                out = {
+                    "doc_id": batch["doc_id"].iloc[at + held].to_numpy(),
+                    "n_shingles": size,
+                    "same": np.add.reduceat(mix(shingle), start).view(np.int64),
+                    "other": np.add.reduceat(mix(~shingle), start).view(np.int64),
+                    "needed": _common(-(-size * percent // 100), percent),  # as the smallest alike set has
+                    "first": np.split(first, np.cumsum(taken)[:-1]),
+                }
+                if whole:
+                    out["tokens"] = np.split(shingle.view(np.int64), start[1:])
+                yield pd.DataFrame(out)
+
+    schema = f"doc_id {key}, n_shingles long, same long, other long, needed long, first array<long>" + ", tokens array<long>" * whole
+    return documents.select("doc_id", "text").mapInPandas(sketch, schema)
 
 
 def with_possible_partners(sets: DataFrame) -> DataFrame:
-    """(id) of the sets (id, needed, first) that share enough of their first shingles with others under every order."""
-    each = sets.select("id", "needed", F.posexplode("first").alias("order", "shingles")).select("id", "needed", "order", F.explode("shingles").alias("shingle"))
+    """(doc_id) of the sets (doc_id, needed, first) that share enough of their first shingles with others."""
+    each = sets.select("doc_id", F.explode("first").alias("shingle"))
     shared = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
-    enough = each.join(shared, "shingle").groupBy("id", "needed", "order").agg(F.count("*").alias("n")).where("n >= needed")
-    return enough.groupBy("id").agg(F.count("*").alias("orders")).where(F.col("orders") == len(ORDERS)).select("id")
+    found = each.join(shared, "shingle").groupBy("doc_id").agg(F.count("*").alias("n"))
+    return found.join(sets.select("doc_id", "needed"), "doc_id").where("n >= needed").select("doc_id").distinct()
 
 
 def similarity_components(documents: DataFrame, *, width: int = 3, percent: int = 90) -> DataFrame:
@@ -110,22 +94,25 @@ def similarity_components(documents: DataFrame, *, width: int = 3, percent: int
     texts linked, n_shingles then being the largest, and one with a null doc_id has no component.
     """
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    sketches = stored(first_shingles(texts.where("doc_id is not null"), width=width, percent=percent), "first-shingles")
-    # Equal sets are one from here on.
-    classes = sketches.groupBy("same", "other").agg(F.min("doc_id").alias("id"), F.any_value("needed").alias("needed"), F.any_value("first").alias("first"))
-    possible = stored(with_possible_partners(classes.select("id", "needed", "first")), "possible")
-
-    found = texts.select(F.col("doc_id").alias("id"), "text").join(possible.hint("merge"), "id")
-    sets = stored(whole_sets(found, width).groupBy("id").agg(F.min("tokens").alias("tokens")), "sets")
+    settings = {"width": width, "percent": percent}
+    sketches = stored(shingled(texts.where("doc_id is not null"), order=ORDERS[0], **settings), "first-shingles")
+    possible = stored(with_possible_partners(sketches), "possible")
+    # Equal sets are one from here on, known by their smallest doc_id.
+    classes = stored(sketches.join(possible, "doc_id").groupBy("same", "other").agg(F.min("doc_id").alias("id")), "classes")
+    chosen = texts.join(classes.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
+    whole = shingled(chosen, order=ORDERS[1], whole=True, **settings)
+    one_each = whole.groupBy("doc_id").agg(F.min_by(F.struct("needed", "first", "tokens"), "same").alias("x"))
+    sets = stored(one_each.select("doc_id", "x.*"), "sets")
+    sets = sets.join(stored(with_possible_partners(sets), "possible"), "doc_id").select(F.col("doc_id").alias("id"), "tokens")
     keep = F.size("tokens") - F.ceil(F.size("tokens") * percent / 100 - 1e-9) + 1
     members = rare_tokens(sets.withColumn("keep", keep), ["id"]).select("id", F.col("token").alias("bucket"))
     groups = group_alike(members, lambda ids: sets.join(ids, "id"), percent=percent)
     named = (
         sketches.select("doc_id", "n_shingles", "same", "other")
-        .join(classes.select("same", "other", "id"), ["same", "other"])
+        .join(classes, ["same", "other"], "left")
         .join(groups, "id", "left")
         .groupBy("doc_id")
-        .agg(F.max("n_shingles").alias("n_shingles"), F.min(F.coalesce("root", "id")).alias("component_id"))
+        .agg(F.max("n_shingles").alias("n_shingles"), F.min(F.coalesce("root", "id", "doc_id")).alias("component_id"))
     )
     found = texts.select("doc_id").join(named, "doc_id", "left")
     return found.select("doc_id", F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
