@@ -85,6 +85,21 @@ def extract_features(
     return out.select(*FEATURE_TABLE_NAMES)
 
 
+def rows_with_lookback(new_tx: DataFrame, history_tx: DataFrame, marker: str, lookback_seconds: int = max(WINDOW_DAYS.values())) -> DataFrame:
+    """New transactions and the history that can fall in their frames; ``marker`` is true for the new ones.
+
+    That is history at most ``lookback_seconds`` older than the earliest new row, and
+    history without a time, which shares frames with new rows without one.
+    """
+    new_part = new_tx.select(*TX_NAMES).withColumn(marker, F.lit(True))
+    # One number: the earliest new second.  As a literal it prunes the history scan.
+    start = new_part.agg(F.min(F.unix_seconds(TIME))).first()[0]
+    hist = history_tx.select(*TX_NAMES).withColumn(marker, F.lit(False))
+    if start is not None:
+        hist = hist.filter(F.col(TIME).isNull() | (F.col(TIME) >= F.timestamp_seconds(F.lit(start - lookback_seconds))))
+    return new_part.unionByName(hist)
+
+
 def extract_features_with_lookback(
     new_tx: DataFrame,
     history_tx: DataFrame,
@@ -101,13 +116,7 @@ def extract_features_with_lookback(
     keeps only the new rows.
     """
     marker = "__is_new"
-    new_part = new_tx.select(*TX_NAMES).withColumn(marker, F.lit(True))
-    # One number: the earliest new second.  As a literal it prunes the history scan.
-    start = new_part.agg(F.min(F.unix_seconds(TIME))).first()[0]
-    hist = history_tx.select(*TX_NAMES).withColumn(marker, F.lit(False))
-    if start is not None:
-        hist = hist.filter(F.col(TIME).isNull() | (F.col(TIME) >= F.timestamp_seconds(F.lit(start - lookback_seconds))))
-    both = new_part.unionByName(hist)
+    both = rows_with_lookback(new_tx, history_tx, marker, lookback_seconds)
     out = add_trailing_many(
         add_calendar_flags(both),
         [(CUSTOMER_KEY, customer_specs(amount_scale)), (TERMINAL_KEY, terminal_specs())],

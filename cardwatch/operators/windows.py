@@ -81,7 +81,8 @@ def _integral_value(df: DataFrame, spec: Trailing) -> Column:
             )
         scaled = c.cast("double") * F.lit(10**spec.scale)
         whole = F.round(scaled)
-        exact = F.abs(scaled - whole) <= 1e-6 * F.greatest(F.lit(1.0), F.abs(scaled))
+        # The value is the double nearest to a number with so many decimals, or it has more of them.
+        exact = (whole / F.lit(10**spec.scale)).cast(dtype) == c
         problem = F.raise_error(F.concat(F.lit(f"{spec.value} has more than {spec.scale} decimals: "), c.cast("string")))
         return F.when(c.isNull() | F.isnan(c.cast("double")), F.lit(None)).when(exact, whole.cast("decimal(28,0)")).otherwise(
             problem.cast("decimal(28,0)")
@@ -143,7 +144,7 @@ def add_trailing_many(
     out = df
     for key, specs in groups:
         stats = trailing_stats(df, key, specs, time_col=time_col)
-        out = _address(out, key, time_col).join(stats, list(_ADDRESS)).drop(*_ADDRESS)
+        out = join_stats(out, key, stats, time_col=time_col)
     return out.select(*df.columns, *names)
 
 
@@ -179,6 +180,11 @@ def _address(df: DataFrame, key: str, time_col: str) -> DataFrame:
     )
 
 
+def join_stats(df: DataFrame, key: str, stats: DataFrame, *, time_col: str = TIME, how: str = "inner") -> DataFrame:
+    """Add the columns of :func:`trailing_stats` to the rows of the same key and second."""
+    return _address(df, key, time_col).join(stats, list(_ADDRESS), how).drop(*_ADDRESS)
+
+
 def trailing_stats(df: DataFrame, key: str, specs: Sequence[Trailing], *, time_col: str = TIME) -> DataFrame:
     """One row per (key, second) present in ``df`` with every spec's value, by running totals.
 

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.functions import time as tf
+from cardwatch.operators.conform import conform_schema as conform
 from cardwatch.operators.features import extract_features as feature_table
 from cardwatch.operators.features import extract_features_with_lookback
 from cardwatch.operators.windows import Trailing, add_trailing
 from cardwatch.operators.features import AMOUNT_SCALE
+from cardwatch.operators.refresh import REFRESHED, feature_store, refresh
 from cardwatch.plans import datasets
 from cardwatch.schema import (
     AMOUNT,
@@ -27,6 +29,7 @@ from cardwatch.schema import (
     terminal_count_name,
     terminal_risk_name,
 )
+from cardwatch.session import new_work_dir
 from cardwatch.sources.tables import overwrite_table, table_location
 
 
@@ -164,3 +167,25 @@ def features_with_history_lookback(spark: SparkSession, data_dir: str) -> DataFr
     return extract_features_with_lookback(
         datasets.new_transactions(spark, data_dir), datasets.history(spark, data_dir)
     )
+
+
+def refresh_feature_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Keep a stored feature table current, one run for each day on which new upload files landed.
+
+    The table in folder ``root`` (by default a new one) starts with the history. Each run
+    adds the records of files that no run has taken yet, and corrects the rows that they
+    change; ``refreshed_on`` is the last run that did. Running it again changes nothing.
+    """
+    store = feature_store(spark, root or new_work_dir(spark, "feature-table"))
+    if not store.runs():
+        start = feature_table(datasets.history(spark, data_dir)).withColumn(REFRESHED, F.lit(None).cast("date"))
+        store.replace(start, "history")
+    records = datasets.table(spark, data_dir, "card_tx_new")
+    landed = datasets.table(spark, data_dir, "landed_files").join(records.select(F.col("source_file").alias("path")).distinct(), "path")
+    day = F.date_from_unix_date(F.floor(tf.epoch_seconds("modification_time") / tf.SECONDS_PER_DAY).cast("int")).cast("string")
+    taken = {name for run in store.runs() for name in run["files"]}
+    for run_day in sorted(r[0] for r in landed.select(day).distinct().collect()):
+        files = [r[0] for r in landed.where(day == run_day).select("path").collect() if r[0] not in taken]
+        if files:
+            refresh(store, conform(records.where(F.col("source_file").isin(files))), run_day, files)
+    return store.rows()

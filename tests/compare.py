@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -26,6 +27,8 @@ def _normalize(df: pd.DataFrame) -> list[tuple]:
     cols = []
     for c in df.columns:
         s = df[c]
+        if s.map(lambda v: isinstance(v, datetime.date)).any():
+            s = pd.to_datetime(s)
         if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
