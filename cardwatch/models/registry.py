@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 from cardwatch.session import shared_root
 
 MODEL_NAME = "fraud_model"
+#: The model with six trees per boosting round.
+FOREST_NAME = "boosted_forest"
 
 
 def registry_root(spark: SparkSession) -> str:

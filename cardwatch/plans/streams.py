@@ -13,9 +13,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.models.registry import FOREST_NAME, load_version, registry_root, save_version
 from cardwatch.operators.routing import distinct_replies
 from cardwatch.plans import datasets
-from cardwatch.plans.models import fit_on_history
+from cardwatch.plans.messages import error_sink
+from cardwatch.plans.models import fit_forest_on_history, fit_on_history
 from cardwatch.schema import MESSAGE_SCHEMA
 from cardwatch.session import new_work_dir
 from cardwatch.sources.tables import table_location
@@ -30,10 +32,20 @@ def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic_stream(spark, data_dir, file_glob=TOPIC_FILE)
 
 
+#: Names the servers of a Kafka broker; without it, topics are folders.
+BROKER_CONF = "spark.cardwatch.kafka.bootstrap.servers"
+
+
 def new_sinks(spark: SparkSession, work: str) -> inference.Sinks:
-    """Fresh sink locations under ``work`` and a freshly provisioned normal table."""
+    """Fresh sink locations under ``work`` and a freshly provisioned normal table.
+
+    If ``BROKER_CONF`` is set, the fraud and error topics are those of the broker.
+    """
     table = f"normal_transactions_{uuid.uuid4().hex[:12]}"
     inference.provision_normal_table(spark, table, table_location(spark, table))
+    servers = spark.conf.get(BROKER_CONF, None)
+    if servers:
+        return inference.Sinks("fraud", "errors", table, f"{work}/decisions", {"kafka.bootstrap.servers": servers})
     return inference.Sinks(f"{work}/fraud-topic", f"{work}/error-topic", table, f"{work}/decisions")
 
 
@@ -100,6 +112,27 @@ def stream_model_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.select("message_id", "TRANSACTION_ID", F.col("score").alias("fraud_score"), "route")
 
 
+def serve_boosted_forest(spark: SparkSession, data_dir: str, version: str = "1") -> DataFrame:
+    """Deploy the model with six trees per round as boosted_forest/``version``, and score and route the stream with it."""
+    model, _ = fit_forest_on_history(spark, data_dir)
+    root = registry_root(spark)
+    save_version(model, root, FOREST_NAME, version)
+    work = new_work_dir(spark, "stream-forest-inference")
+    sinks = new_sinks(spark, work)
+    routed = inference.route_with_model(message_stream(spark, data_dir), load_version(root, FOREST_NAME, version))
+    inference.start(routed, sinks, f"{work}/checkpoint").awaitTermination()
+    named = [F.lit(FOREST_NAME).alias("model_name"), F.lit(version).alias("model_version")]
+    return inference.read_decisions(spark, sinks).select("message_id", *named, F.col("score").alias("fraud_score"), "route")
+
+
+def replay_error_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score with our own model what the endpoint gave no score for, and route it; invalid messages stay errors."""
+    errors = error_sink(spark, data_dir)
+    sinks = new_sinks(spark, new_work_dir(spark, "replay"))
+    inference.replay_errors(errors, fit_on_history(spark, data_dir), sinks)
+    return inference.read_decisions(spark, sinks).select("message_id", F.col("score").alias("fraud_score"), "route")
+
+
 def stream_features_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Featurize new transactions as they stream in (history as context), score and route each.
 

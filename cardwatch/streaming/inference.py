@@ -19,6 +19,7 @@ decoding marks it invalid and routes it to the error topic.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -31,6 +32,7 @@ from cardwatch.models import classifier
 from cardwatch.operators.messages import decoded_as_feature_rows, parse_messages
 from cardwatch.operators.routing import error_reason, route
 from cardwatch.schema import FEATURE_TABLE_NAMES, FEATURE_TABLE_SCHEMA, MODEL_FEATURES, ROUTE_ERROR, ROUTE_FRAUD, ROUTE_NORMAL
+from cardwatch.session import path_exists
 from cardwatch.sources.tables import create_empty_table
 
 DELIVERY = "delivery"
@@ -56,12 +58,17 @@ DECISION_SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class Sinks:
-    """Where routed messages go: two topic folders, an existing table and the decision log folder."""
+    """Where routed messages go: two topics, an existing table and the decision log folder.
+
+    Topics are folders, or with ``broker`` (options of Spark's Kafka writer, such as
+    ``kafka.bootstrap.servers``) names of topics there. A broker may get a retried batch twice.
+    """
 
     fraud_topic: str
     error_topic: str
     normal_table: str
     decisions: str
+    broker: dict[str, str] | None = None
 
 
 def provision_normal_table(spark: SparkSession, name: str, location: str) -> None:
@@ -117,11 +124,11 @@ class RoutedBatchWriter:
             fraud = routed.filter(F.col("route") == ROUTE_FRAUD).select(
                 "message_id", "score", F.col("payload").cast("string").alias("payload")
             )
-            fraud.write.mode("overwrite").parquet(f"{self.sinks.fraud_topic}/{DELIVERY}={part}")
+            self._send(fraud, self.sinks.fraud_topic, part)
             errors = routed.filter(F.col("route") == ROUTE_ERROR).select(
                 "message_id", "payload", F.col("error_reason").alias("reason")
             )
-            errors.write.mode("overwrite").parquet(f"{self.sinks.error_topic}/{DELIVERY}={part}")
+            self._send(errors, self.sinks.error_topic, part)
             self._write_normal(spark, routed, part)
             decisions = routed.select(
                 "message_id",
@@ -135,6 +142,12 @@ class RoutedBatchWriter:
         finally:
             routed.unpersist()
 
+    def _send(self, rows: DataFrame, topic: str, part: str) -> None:
+        if self.sinks.broker is None:
+            rows.write.mode("overwrite").parquet(f"{topic}/{DELIVERY}={part}")
+        else:
+            broker_records(rows).write.format("kafka").options(**self.sinks.broker).option("topic", topic).save()
+
     def _write_normal(self, spark: SparkSession, routed: DataFrame, part: str) -> None:
         table = self.sinks.normal_table
         if not spark.catalog.tableExists(table):
@@ -152,6 +165,27 @@ class RoutedBatchWriter:
             rows.select(*columns).write.insertInto(table)
 
 
+def broker_records(rows: DataFrame) -> DataFrame:
+    """Routed messages as records for a broker: the message id as key, the payload as it was received, and the rest as headers."""
+    rest = [c for c in rows.columns if c not in ("message_id", "payload")]
+    headers = [F.struct(F.lit(c).alias("key"), F.col(c).cast("string").cast("binary").alias("value")) for c in rest]
+    return rows.select(F.col("message_id").cast("string").alias("key"), F.col("payload").cast("binary").alias("value"), F.array(*headers).alias("headers"))
+
+
+def replay_errors(errors: DataFrame, model: PipelineModel, sinks: Sinks) -> None:
+    """Score the messages of an error topic (message_id, payload) with ``model`` and send each where it belongs.
+
+    Invalid messages go to the error topic of ``sinks``, with their reason. The decision
+    log there tells which messages have been replayed, so each is sent once however often
+    it stands in the topic and this runs. A replay that failed is made good by the next.
+    """
+    spark = errors.sparkSession
+    decided = _read_sink(spark, sinks.decisions, DECISION_SCHEMA, keep=[DELIVERY])
+    waiting = errors.select("message_id", "payload").dropDuplicates(["message_id"]).join(decided, "message_id", "left_anti")
+    routed = route_with_model(waiting.withColumn("publish_time", F.lit(None).cast("timestamp")), model)
+    RoutedBatchWriter(sinks, "replay")(routed, decided.select(DELIVERY).distinct().count())
+
+
 def stream_tag(checkpoint: str) -> str:
     """A short stable name for the stream behind ``checkpoint``; batch ids restart with a new checkpoint."""
     return hashlib.sha1(checkpoint.encode()).hexdigest()[:10]
@@ -185,11 +219,7 @@ def read_normal_table(spark: SparkSession, sinks: Sinks) -> DataFrame:
     return spark.table(sinks.normal_table).select(*FEATURE_TABLE_NAMES)
 
 
-def _read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _read_sink(spark: SparkSession, path: str, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
     full = T.StructType(schema.fields + [T.StructField(DELIVERY, T.StringType())])
-    try:
-        return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    rows = spark.read.schema(full).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], full)
+    return rows.select(*schema.fieldNames(), *keep)

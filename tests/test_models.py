@@ -9,6 +9,7 @@ from cardwatch.models.evaluation import roc_auc
 from cardwatch.models.registry import load_version, save_version
 from cardwatch.operators.features import extract_features
 from cardwatch.plans import datasets, models
+from cardwatch.schema import MODEL_FEATURES
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +63,39 @@ def test_boosted_forest_learns_and_resumes(spark, mid_dir, scratch):
 
     base = -(rate * math.log(rate) + (1 - rate) * math.log(1 - rate))
     assert history[-1][2] < base
-    assert all(f.getNumTrees == 6 for f in model.forests)
+    assert all(f.getNumTrees == 6 for f in model.stages[-1].forests)
     _, again = fit_boosted_forest(spark, rows, work, rounds=3)  # resumes from the stored rounds
     assert [round(h[2], 12) for h in again] == [round(h[2], 12) for h in history]
+
+
+def test_forest_in_a_saved_pipeline(spark, small_dir, scratch):
+    """The reloaded model scores as before, also on a stream, and a job with more rounds goes on from the last one."""
+    short, first = models.fit_forest_on_history(spark, small_dir, rounds=2)
+    model, history = models.fit_forest_on_history(spark, small_dir, rounds=3)
+    assert history[:2] == first and short.stages[-1].forests[1].toDebugString == model.stages[-1].forests[1].toDebugString
+    save_version(model, scratch, "forest", "1")
+    loaded = load_version(scratch, "forest", "1")
+    new = extract_features(datasets.new_transactions(spark, small_dir))
+    before = sorted((r[0], r[1]) for r in classifier.score(model, new).collect())
+    after = sorted((r[0], r[1]) for r in classifier.score(loaded, new).collect())
+    assert [k for k, _ in before] == [k for k, _ in after]
+    assert all(a == pytest.approx(b, rel=1e-9) and 0 <= a <= 1 for (_, a), (_, b) in zip(after, before))
+
+
+def test_feature_vector_keeps_order_and_nulls(spark):
+    names = list(MODEL_FEATURES)
+    rows = [(1, *map(float, range(15))), (2, None, *map(float, range(1, 15))), (3, *map(float, range(14)), float("nan"))]
+    vectors = {r[0]: r for r in classifier.feature_vector(spark.createDataFrame(rows, ["TRANSACTION_ID", *names])).collect()}
+    assert vectors[1].features == [float(i) for i in range(15)] and vectors[1].complete
+    assert vectors[2].features[:2] == [None, 1.0] and not vectors[2].complete and not vectors[3].complete
+
+
+def test_walk_forward_uses_known_labels_only(spark, mid_dir):
+    got = {str(r.month): r for r in models.walk_forward_validation(spark, mid_dir, ["2025-08", "2025-09"], rounds=5).collect()}
+    tx = datasets.history(spark, mid_dir).where("TX_FRAUD is not null")
+    for month, known, end in (("2025-08-01", "2025-07-25", "2025-09-01"), ("2025-09-01", "2025-08-25", "2025-10-01")):
+        assert got[month].n_train == tx.where(f"TX_DATETIME < timestamp'{known} 00:00:00'").count()
+        whole = tx.where(f"TX_DATETIME >= timestamp'{month} 00:00:00' and TX_DATETIME < timestamp'{end} 00:00:00' and TX_AMOUNT is not null")
+        assert 0 <= whole.count() - got[month].n_test <= 5 and got[month].n_test_fraud <= whole.where("TX_FRAUD = 1").count()
+        both_labels = 0 < got[month].n_test_fraud and tx.where(f"TX_DATETIME < timestamp'{known} 00:00:00' and TX_FRAUD = 1").count() > 0
+        assert (got[month].auc is not None) == both_labels and 0 <= (got[month].auc or 0) <= 1

@@ -4,8 +4,10 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from cardwatch.operators.messages import parse_messages
 from cardwatch.plans import messages, streams
 from cardwatch.plans.datasets import table
+from cardwatch.plans.models import fit_on_history
 from cardwatch.streaming import inference
 
 
@@ -106,3 +108,24 @@ def test_stream_features_match_batch_lookback(spark, small_dir, scratch):
         assert (got[k] is None) == (v is None)
         if v is not None:
             assert abs(got[k] - v) < 1e-12
+
+
+def test_replaying_errors_twice_sends_nothing_twice(spark, small_dir, scratch):
+    errors = messages.error_sink(spark, small_dir)
+    model = fit_on_history(spark, small_dir, rounds=2)
+    sinks = streams.new_sinks(spark, scratch)
+    inference.replay_errors(errors.limit(5), model, sinks)
+    for _ in range(2):
+        inference.replay_errors(errors.unionByName(errors), model, sinks)
+    ids = sorted(r[0] for r in errors.select("message_id").distinct().collect())
+    assert [r[0] for r in _multiset(inference.read_decisions(spark, sinks), ["message_id"])] == ids
+    sent = [t.select("message_id") for t in (inference.read_fraud_topic(spark, sinks), inference.read_error_topic(spark, sinks), spark.table(sinks.normal_table))]
+    assert sorted(r[0] for t in sent for r in t.collect()) == ids
+    invalid = parse_messages(errors).where("not valid").select("message_id", "payload", F.col("reason")).distinct()
+    assert _multiset(inference.read_error_topic(spark, sinks), ["message_id", "reason"]) == _multiset(invalid, ["message_id", "reason"])
+
+
+def test_broker_records(spark):
+    rows = spark.createDataFrame([(7, bytearray(b"{}"), "no score")], "message_id long, payload binary, reason string")
+    record = inference.broker_records(rows).first()
+    assert (record.key, bytes(record.value)) == ("7", b"{}") and [(h.key, bytes(h.value)) for h in record.headers] == [("reason", b"no score")]
