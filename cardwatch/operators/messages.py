@@ -11,6 +11,8 @@ marked invalid with a reason instead of failing the job.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,14 +61,13 @@ _STRICT = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", **_STRICT}
 
 
-def _json_number(value: Column, name: str) -> Column:
-    """``value`` unless it is infinite or comes from text in quotes, both of which the parser takes for numbers.
+# The parser also takes Infinity, and NaN or Infinity in quotes, for numbers.
+_NOT_NUMBERS = r':\s*("[+-]?(NaN|INF|Infinity)"|[+-]?(INF|Infinity)\b)'
+_DOUBLES = [n for n, t in WIRE_COLUMNS if isinstance(t, T.DoubleType)]
 
-    Only the words NaN and Infinity pass in quotes, so the text is searched on those rare rows alone.
-    """
-    odd = F.isnan(value) | (F.abs(value) == float("inf"))
-    quoted = F.col("__text").rlike(rf'"{name}"\s*:\s*"')
-    return F.when(F.coalesce(odd, F.lit(False)), F.when(F.isnan(value) & ~quoted, value)).otherwise(value)
+
+def _sum(columns: list[Column]) -> Column:
+    return reduce(lambda a, b: a + b, columns)
 
 
 def parse_messages(messages: DataFrame, payload_col: str = "payload") -> DataFrame:
@@ -82,10 +83,14 @@ def parse_messages(messages: DataFrame, payload_col: str = "payload") -> DataFra
     """
     raw = F.col(payload_col)
     text = F.when(F.expr(f"is_valid_utf8(`{payload_col}`)"), raw.cast("string"))
-    parsed = F.from_json(text, DECODE_SCHEMA, _PARSE_OPTIONS)
-    df = messages.withColumns({"__text": text, "__msg": parsed})
+    df = messages.withColumns({"__text": text, "__first": F.from_json(text, DECODE_SCHEMA, _PARSE_OPTIONS)})
+    # A sum shows whether any number is NaN or infinite. Only such rows are cleaned and parsed again.
+    total = _sum([F.coalesce(F.col(f"__first.{n}"), F.lit(0.0)) for n in _DOUBLES])
+    cleaned = F.from_json(F.regexp_replace("__text", _NOT_NUMBERS, ": null"), DECODE_SCHEMA, _PARSE_OPTIONS)
+    df = df.withColumn("__msg", F.when(F.isnan(total * 0.0), cleaned).otherwise(F.col("__first"))).drop("__first")
+    df = df.withColumn("__trimmed", F.expr("trim(BOTH ' \t\n\r' FROM __text)"))
     # One object and nothing around it but white space (plain string functions, no regex).
-    trimmed = F.expr("trim(BOTH ' \t\n\r' FROM __text)")
+    trimmed = F.col("__trimmed")
     looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
     # A single closing brace at the very end leaves room for one object only. Other rows, and
     # those the typed parse flagged, are parsed once more, generically, as a list around the text:
@@ -94,43 +99,37 @@ def parse_messages(messages: DataFrame, payload_col: str = "payload") -> DataFra
     listed = F.from_json(F.concat(F.lit("["), F.col("__text"), F.lit("]")), "array<map<string,string>>", _STRICT)
     object_ok = F.when(F.coalesce(plain, F.lit(False)), F.lit(True)).otherwise(F.size(listed) == 1)
     parse_ok = F.coalesce(F.col("__text").isNotNull() & looks_like_object & object_ok, F.lit(False))
-    any_integer_missing = F.lit(False)
-    for name in _INTEGER_FEATURES:
-        any_integer_missing = any_integer_missing | F.col(f"__msg.{name}").isNull()
+    any_integer_missing = F.greatest(*[F.col(f"__msg.{name}").isNull() for name in _INTEGER_FEATURES])
     relaxed = F.when(
-        parse_ok & any_integer_missing,
-        F.from_json(F.col("__text"), _RELAXED_SCHEMA, {"mode": "PERMISSIVE", **_STRICT}),
+        F.col("parse_ok") & any_integer_missing,
+        F.from_json(F.regexp_replace("__text", _NOT_NUMBERS, ": null"), _RELAXED_SCHEMA, {"mode": "PERMISSIVE", **_STRICT}),
     )
-    df = df.withColumns({"parse_ok": parse_ok, "__relaxed": relaxed})
+    df = df.withColumn("parse_ok", parse_ok).withColumn("__relaxed", relaxed)
 
     values = {}
     for name in MODEL_FEATURES:
         typed = F.col(f"__msg.{name}").cast("double")
         if name in _INTEGER_FEATURES:
             typed = F.coalesce(typed, F.col(f"__relaxed.{name}"))
-        typed = _json_number(typed, name)
         values[f"v_{name}"] = F.when(F.col("parse_ok"), typed)
     df = df.withColumns(values)
 
+    # The sum is null or NaN if any feature is; only then it matters which one comes first.
+    usable = F.coalesce(_sum([F.col(f"v_{name}") * 0.0 for name in MODEL_FEATURES]) == 0.0, F.lit(False))
+    problems = [
+        F.when(F.col(f"v_{name}").isNull(), F.lit(f"feature {name} is missing, null or not a number")).when(
+            F.isnan(f"v_{name}"), F.lit(f"feature {name} is NaN")
+        )
+        for name in MODEL_FEATURES
+    ]
     reason = F.when(F.col("__text").isNull(), F.lit("payload is not valid UTF-8")).when(
         ~F.col("parse_ok"), F.lit("payload is not a JSON object")
     )
-    for name in MODEL_FEATURES:
-        v = F.col(f"v_{name}")
-        reason = reason.when(v.isNull(), F.lit(f"feature {name} is missing, null or not a number")).when(
-            F.isnan(v), F.lit(f"feature {name} is NaN")
-        )
-    df = df.withColumn("reason", reason)
+    df = df.withColumn("reason", reason.when(~usable, F.coalesce(*problems)))
     df = df.withColumn("valid", F.col("reason").isNull())
 
-    fields = {
-        f"m_{name}": F.when(
-            F.col("parse_ok"),
-            _json_number(F.col(f"__msg.{name}"), name) if isinstance(dtype, T.DoubleType) else F.col(f"__msg.{name}"),
-        )
-        for name, dtype in WIRE_COLUMNS
-    }
-    return df.withColumns(fields).drop("__text", "__msg", "__relaxed")
+    fields = {f"m_{name}": F.when(F.col("parse_ok"), F.col(f"__msg.{name}")) for name in WIRE_NAMES}
+    return df.withColumns(fields).drop("__text", "__trimmed", "__msg", "__relaxed")
 
 
 def decoded_fields() -> list[str]:

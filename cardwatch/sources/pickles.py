@@ -79,12 +79,29 @@ def load_frame(content: bytes) -> pd.DataFrame:
 
 
 def _to_utc(series: pd.Series) -> pd.Series:
-    s = pd.to_datetime(series, errors="raise")
+    as_text = series.map(lambda v: isinstance(v, str)).any()  # some with fractions of a second, others without
+    s = pd.to_datetime(series, errors="raise", format="ISO8601" if as_text else None)
     if getattr(s.dt, "tz", None) is None:
         return s.dt.tz_localize("UTC")
     return s.dt.tz_convert("UTC")
 
 
+def _whole_number(value: object) -> int:
+    """A whole number given as a number or text. Digits don't pass through floating point, which holds 53 bits of them."""
+    if isinstance(value, str) and not value.strip().lstrip("+-").isdigit():
+        value = float(value)
+    if value != value or (isinstance(value, float) and not value.is_integer()):
+        raise ValueError(f"{value} is not a whole number")
+    return int(value)
+
+
+def _to_whole(series: pd.Series) -> pd.Series:
+    if series.dtype != object and not isinstance(series.dtype, pd.StringDtype):
+        return pd.to_numeric(series, errors="raise").astype("Int64")
+    known = series[series.notna()].map(_whole_number).astype("int64")
+    return known.astype("Int64").reindex(series.index)
+
+
 def conform_frame(frame: pd.DataFrame, path: str) -> pd.DataFrame:
     """The nine typed columns of one decoded file, in schema order, tagged with its path."""
     missing = [c for c in TX_NAMES if c not in frame.columns]
@@ -98,7 +115,7 @@ def conform_frame(frame: pd.DataFrame, path: str) -> pd.DataFrame:
         elif dtype.typeName() == "double":
             out[name] = pd.to_numeric(col, errors="raise").astype("float64")
         else:
-            out[name] = pd.to_numeric(col, errors="raise").astype("Int64")
+            out[name] = _to_whole(col)
     out[SOURCE_FILE] = path
     return out
 

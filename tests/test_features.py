@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from cardwatch.operators.features import extract_features
-from cardwatch.operators.windows import Trailing, add_trailing, trailing_stats
+from cardwatch.operators.windows import Trailing, add_trailing, rolling_avg, trailing_stats
 from cardwatch.schema import FEATURE_TABLE_NAMES, TX_SCHEMA
 
 UTC = timezone.utc
@@ -244,3 +244,14 @@ def test_feature_plan_shuffles(spark):
     """One grouping and one join for each of the two keys need no more than eight exchanges."""
     plan = extract_features(spark.createDataFrame(GOLDEN, TX_SCHEMA))._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"\b(?:Broadcast)?Exchange\b", plan)) <= 8
+
+
+def test_extra_decimals_of_large_amounts(spark):
+    for amount, passes in ((6000.004, False), (60.004, False), (123456789.01, True), (0.1 + 0.2, False), (1e15, True)):
+        tx = spark.createDataFrame([(1, datetime(2025, 1, 1), amount)], "k long, TX_DATETIME timestamp, v double")
+        averaged = rolling_avg(tx, "k", "v", 60, scale=2)
+        if passes:
+            assert averaged.first()["avg_value"] == amount
+        else:
+            with pytest.raises(Exception, match="more than 2 decimals"):
+                averaged.collect()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.plans.ingest import ingest_upload_folder, ingest_upload_objects
 from cardwatch.sources.files import glob_to_regex, list_files
-from cardwatch.sources.pickles import RejectedPickle, load_frame, read_upload_files
+from cardwatch.sources.pickles import RejectedPickle, conform_frame, load_frame, read_upload_files
 from cardwatch.sources.tables import overwrite_table
 from cardwatch.schema import TX_NAMES
 from tests.test_features import GOLDEN
@@ -138,3 +138,15 @@ def test_failed_overwrite_keeps_the_old_rows(spark, scratch):
     assert spark.table(name).count() == 5
     assert overwrite_table(spark, spark.table(name).where("id > 2"), name, scratch).count() == 2
     assert overwrite_table(spark, good.selectExpr("id", "'x' AS note"), name, scratch).columns == ["id", "note"]
+
+
+def test_large_ids_stay_exact_beside_missing_values():
+    big = 9007199254740993  # one more than a double can tell apart
+    forms = ([str(big), None, "7"], [big, None, 7], [str(big), None, "7.0"])
+    for values in forms:
+        frame = _frame([[v, t, 1, 1, 1.0, 0, 0, 0, 0] for v, t in zip(values, ["2026-01-01 00:00:00", "2026-01-01 00:00:00.25", None])])
+        out = conform_frame(frame.assign(TRANSACTION_ID=pd.Series(values, dtype=object)), "made-up.pkl")
+        assert [None if pd.isna(v) else int(v) for v in out["TRANSACTION_ID"]] == [big, None, 7]
+        assert out["TX_DATETIME"].isna().tolist() == [False, False, True] and out["TX_DATETIME"][1].microsecond == 250_000
+    with pytest.raises(ValueError, match="whole number"):
+        conform_frame(_frame([["1.5", None, 1, 1, 1.0, 0, 0, 0, 0]]), "made-up.pkl")

@@ -1,11 +1,13 @@
 import json
 import math
+import re
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
 from cardwatch.operators.messages import encode_transactions, parse_messages
 from cardwatch.operators.ordering import number_by_time
+from cardwatch.plans.datasets import table
 from cardwatch.plans.messages import routed_messages
 from cardwatch.schema import MESSAGE_SCHEMA, MODEL_FEATURES, REPLY_SCHEMA, TX_SCHEMA, WIRE_NAMES
 from tests.test_features import GOLDEN
@@ -217,3 +219,11 @@ def test_only_one_object_and_real_numbers_are_valid(spark):
     assert {n for n, r in got.items() if r["valid"]} == {"good", "brace"}
     assert {n for n, r in got.items() if not r["parse_ok"]} == {"two", "junk"}
     assert got["decimal nan"]["m_TX_AMOUNT"] is None
+
+
+def test_parsing_stays_within_what_java_compiles(spark, small_dir):
+    """Java doesn't compile methods above 8,000 bytes, which makes parsing several times slower."""
+    parsed = parse_messages(table(spark, small_dir, "tx_messages"))
+    code = spark._jvm.PythonSQLUtils.explainString(parsed._jdf.queryExecution(), "codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:\s*(\d+)", code)]
+    assert sizes and max(sizes) < 8000
