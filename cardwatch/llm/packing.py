@@ -46,9 +46,6 @@ class WordTokenizer:
     def __init__(self, path: str, held: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        vocabulary = self.tokenizer.get_vocab()
-        self.word_end = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.word_end[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
         self.held = held
         self._reset()
 
@@ -60,25 +57,23 @@ class WordTokenizer:
 
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids, number of ids of each piece)."""
-        lines = [" ".join(pieces[i : i + 500]) for i in range(0, len(pieces), 500)]
-        ids = np.array([i for e in self.tokenizer.encode_batch(lines, add_special_tokens=False) for i in e.ids], np.uint32)
-        behind = np.flatnonzero(self.word_end[ids]) + 1
-        if len(behind) != len(pieces):  # a piece that isn't one word to the tokenizer
-            each = [e.ids for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
-            return np.array([i for e in each for i in e], np.uint32), np.fromiter(map(len, each), np.int64, len(each))
-        return ids, np.diff(behind, prepend=0)
+        ids, owner = [], []
+        lines = [pieces[i : i + 500] for i in range(0, len(pieces), 500)]
+        for number, encoded in enumerate(self.tokenizer.encode_batch([" ".join(line) for line in lines], add_special_tokens=False)):
+            # An id belongs to the piece that it comes from; some pieces have none, others several words.
+            behind = np.cumsum([len(p) + 1 for p in lines[number]])
+            first = np.array([start for start, _ in encoded.offsets], np.int64)
+            ids.append(np.array(encoded.ids, np.uint32))
+            owner.append(number * 500 + np.searchsorted(behind, first, side="right"))
+        return np.concatenate(ids), np.bincount(np.concatenate(owner), minlength=len(pieces))
 
     def _learn(self, pieces: list[str]) -> None:
-        letters = [p for p in pieces if p.isalpha()]
-        others = [p for p in pieces if not p.isalpha()]
-        for group in (letters, others):
-            if group:
-                ids, lengths = self._encode_pieces(group)
-                self.number.update(zip(group, range(len(self.number), len(self.number) + len(group))))
-                self.ids = np.concatenate([self.ids, ids])
-                self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(lengths)])
-                ends = np.fromiter((p[-1:] in (".", "!", "?") for p in group), bool, len(group))
-                self.ends = np.concatenate([self.ends, ends])
+        if pieces:
+            ids, lengths = self._encode_pieces(pieces)
+            self.number.update(zip(pieces, range(len(self.number), len(self.number) + len(pieces))))
+            self.ids = np.concatenate([self.ids, ids])
+            self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(lengths)])
+            self.ends = np.concatenate([self.ends, np.fromiter((p[-1:] in (".", "!", "?") for p in pieces), bool, len(pieces))])
 
     @staticmethod
     def _pieces(text: str) -> list[str]:

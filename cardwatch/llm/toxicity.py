@@ -99,6 +99,10 @@ def _word_scores(symbols: np.ndarray, start: np.ndarray, length: np.ndarray, tab
     return total / _norm(length)
 
 
+#: A word can be an insult if it is so many times as frequent in toxic texts as in clean ones.
+OFTENER = 20
+
+
 @dataclass
 class ToxicityModel:
     """Weight of every subsequence, and the line from a text's worst word to a probability."""
@@ -191,13 +195,15 @@ def fit_toxicity(
     pool, bags = _bags(texts)
     counts = [np.bincount(np.concatenate([np.empty(0, np.int32), *(b for b, y in zip(bags, labels) if y == k)]), minlength=len(pool)) for k in (0, 1)]
     toxic = [b for b, y in zip(bags, labels) if y and len(b)]
-    clean = np.flatnonzero(counts[0])
+    # A word may well be quoted in a clean text or stand in a wrongly labelled one; what counts is where it is usual.
+    insulting = counts[1] * (labels == 0).sum() > OFTENER * counts[0] * (labels == 1).sum()
+    clean = np.flatnonzero((counts[0] > 0) & ~insulting)
     usual = np.random.default_rng(seed).permutation(clean)[:contrast]
     symbols, start, length = _vocabulary(pool)
     # To begin with, the witness of a toxic text is its word that is common among toxic and rare among clean texts.
     scores = counts[1] / (counts[0] + 1.0)
     for _ in range(rounds):
-        witness = np.bincount([b[np.argmax(scores[b])] for b in toxic], minlength=len(pool)) * (counts[0] == 0)
+        witness = np.bincount([b[np.argmax(scores[b])] for b in toxic], minlength=len(pool)) * insulting
         insults = np.argsort(-witness, kind="stable")[: min(contrast // 4, np.count_nonzero(witness))]
         if not len(insults):
             break
