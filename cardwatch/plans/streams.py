@@ -112,9 +112,12 @@ def stream_model_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.select("message_id", "TRANSACTION_ID", F.col("score").alias("fraud_score"), "route")
 
 
-def serve_boosted_forest(spark: SparkSession, data_dir: str, version: str = "1") -> DataFrame:
-    """Deploy the model with six trees per round as boosted_forest/``version``, and score and route the stream with it."""
-    model, _ = fit_forest_on_history(spark, data_dir)
+def serve_boosted_forest(spark: SparkSession, data_dir: str, version: str = "1", rounds: int = 20) -> DataFrame:
+    """Deploy the model with six trees per round as boosted_forest/``version``, and score and route the stream with it.
+
+    Every message passes all trees, so the served model has fewer ``rounds`` than training allows.
+    """
+    model, _ = fit_forest_on_history(spark, data_dir, rounds)
     root = registry_root(spark)
     save_version(model, root, FOREST_NAME, version)
     work = new_work_dir(spark, "stream-forest-inference")
