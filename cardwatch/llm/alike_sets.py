@@ -44,7 +44,7 @@ def _differences(x: str, y: str) -> Column:
     return F.concat(F.array_except(x, y), F.array_except(y, x))
 
 
-def _stars(members: DataFrame) -> DataFrame:
+def stars_of(members: DataFrame) -> DataFrame:
     """(pivot, id, together): the member that meets most others is a bucket's pivot; ``together`` counts a pivot's partners."""
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     placed = members.join(sizes, "bucket")
@@ -60,7 +60,7 @@ def group_alike(members: DataFrame, load: Callable[[DataFrame], DataFrame], *, p
     ``members`` (bucket, id) has no row twice. ``load`` takes ids (id) and returns their
     sets (id, tokens). Sets that share no bucket aren't compared.
     """
-    stars = _stars(members)
+    stars = stars_of(members)
     ids = stars.select("id").unionByName(stars.select(F.col("pivot").alias("id"))).distinct()
     sets = stored(load(ids), "sets")
     pivots = sets.select(F.col("id").alias("pivot"), F.col("tokens").alias("other"))

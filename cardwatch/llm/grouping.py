@@ -1,15 +1,7 @@
-"""Groups of similar items from shared buckets, without comparing all pairs of a bucket.
-
-Items that fall into one bucket are candidates for a link. First every item is
-compared with the first one of its bucket, which joins most of a large group of near
-copies in one step. Then only pairs that are still in different groups are compared, so
-in the end every bucket's pairs are either in one group or known to differ.
-"""
+"""Connected groups of linked items."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,45 +41,3 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
     roots = edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
     return roots.unionByName(edges.select(F.col("b").alias("id"), F.col("b").alias("root")).distinct())
-
-
-def group_similar(
-    members: DataFrame, load: Callable[[DataFrame], DataFrame], similar: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """(id, root) of items linked to another, given ``members`` (bucket, id).
-
-    ``load`` takes the ids (id) of all items that share a bucket and returns
-    their contents (id, content). ``similar`` takes pairs with contents (a, b, x,
-    y) and keeps those that are linked.
-    """
-    ends = members.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot <> last")
-    shared = stored(members.join(ends.drop("last"), "bucket"), "buckets")
-    # The list of ids grows with the corpus, so it isn't broadcast.
-    contents = stored(load(shared.select("id").distinct().hint("merge")), "contents")
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        left = contents.select(F.col("id").alias("a"), F.col("content").alias("x"))
-        right = contents.select(F.col("id").alias("b"), F.col("content").alias("y"))
-        return stored(similar(pairs.join(left, "a").join(right, "b")).select("a", "b"), "links")
-
-    links = verify(shared.where("id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct())
-    groups = stored(connected_components(links), "groups")
-
-    labelled = shared.join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    # A bucket's usual group is that of a random member; only members outside it look for partners.
-    usual = (
-        labelled.groupBy("bucket")
-        .agg(F.min("root").alias("first"), F.max("root").alias("last"), F.min_by("root", F.xxhash64("id", "bucket")).alias("usual"))
-        .where("first <> last")
-        .select("bucket", "usual")
-    )
-    split = labelled.join(usual, "bucket").where("id <> pivot")  # the pivot has met all others
-    apart = split.where("root <> usual").select("bucket", F.col("id").alias("a"), F.col("root").alias("a_root"))
-    rest = split.select("bucket", F.col("id").alias("b"), F.col("root").alias("b_root"), (F.col("root") != F.col("usual")).alias("b_apart"))
-    more = (
-        apart.join(rest, "bucket")
-        .where("a_root <> b_root and (a < b or not b_apart)")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
-    return connected_components(verify(more).unionByName(groups.select(F.col("id").alias("a"), F.col("root").alias("b"))))
