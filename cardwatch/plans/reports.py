@@ -1,4 +1,4 @@
-"""Reports for operations: risky terminals, unusual spending, and drift of the model's inputs."""
+"""Reports for operations: risky terminals, unusual spending, cases of fraud, and drift of the model's inputs."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.functions.time import SECONDS_PER_DAY, epoch_seconds
+from cardwatch.operators.cases import fraud_cases
 from cardwatch.operators.drift import distribution_drift
 from cardwatch.operators.features import AMOUNT_SCALE, extract_features, rows_with_lookback
 from cardwatch.operators.windows import Trailing, add_trailing
@@ -44,6 +45,18 @@ def customer_spend_shift(spark: SparkSession, data_dir: str, multiple: float = 2
     return compared.where(above).select("TRANSACTION_ID", TIME, CUSTOMER_KEY, AMOUNT, mean.name)
 
 
+def link_fraud_cases(spark: SparkSession, data_dir: str, seconds: int = SECONDS_PER_DAY, min_risk: float = 0.5) -> DataFrame:
+    """Known frauds grouped into cases, so that each compromised card or terminal is handled once.
+
+    A terminal connects only frauds at which its trailing one-day fraud rate was at
+    least ``min_risk``, so a busy terminal with few frauds connects nothing.
+    """
+    tx = datasets.history(spark, data_dir).select("TRANSACTION_ID", TIME, CUSTOMER_KEY, TERMINAL_KEY, LABEL)
+    at_terminals = tx.where(F.col(TERMINAL_KEY).isNotNull() & F.col(TIME).isNotNull())
+    risky = add_trailing(at_terminals, TERMINAL_KEY, [Trailing("risk", WINDOW_DAYS[1], LABEL)]).where(F.col("risk") >= min_risk)
+    return fraud_cases(tx.where(F.col(LABEL) == 1), risky.where(F.col(LABEL) == 1), seconds=seconds)
+
+
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each model input has moved between the training history and the new period, one row per input."""
     old, new = (extract_features(t).select(*MODEL_FEATURES) for t in (datasets.history(spark, data_dir), datasets.new_transactions(spark, data_dir)))
