@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.operators.messages import parse_messages
-from cardwatch.plans import messages, streams
+from cardwatch.plans import datasets, messages, streams
 from cardwatch.plans.datasets import table
 from cardwatch.plans.models import fit_on_history
 from cardwatch.streaming import inference
@@ -129,3 +129,14 @@ def test_broker_records(spark):
     rows = spark.createDataFrame([(7, bytearray(b"{}"), "no score")], "message_id long, payload binary, reason string")
     record = inference.broker_records(rows).first()
     assert (record.key, bytes(record.value)) == ("7", b"{}") and [(h.key, bytes(h.value)) for h in record.headers] == [("reason", b"no score")]
+
+
+def test_tables_of_several_files_are_streamed_whole(spark, small_dir, scratch):
+    """A table is one file or a folder of files."""
+    topic = datasets.table(spark, small_dir, "tx_messages")
+    topic.repartition(3).write.parquet(os.path.join(scratch, "tx_messages.parquet"))
+    assert _multiset(streams.read_message_stream(spark, scratch), ["message_id"]) == _multiset(topic, ["message_id"])
+    for name in ("card_tx", "card_tx_new"):
+        datasets.table(spark, small_dir, name).repartition(2).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    scored = streams.stream_features_and_score(spark, scratch)
+    assert _multiset(scored, ["TRANSACTION_ID"]) == _multiset(datasets.new_transactions(spark, small_dir), ["TRANSACTION_ID"])
