@@ -99,3 +99,12 @@ def test_walk_forward_uses_known_labels_only(spark, mid_dir):
         assert 0 <= whole.count() - got[month].n_test <= 5 and got[month].n_test_fraud <= whole.where("TX_FRAUD = 1").count()
         both_labels = 0 < got[month].n_test_fraud and tx.where(f"TX_DATETIME < timestamp'{known} 00:00:00' and TX_FRAUD = 1").count() > 0
         assert (got[month].auc is not None) == both_labels and 0 <= (got[month].auc or 0) <= 1
+
+
+def test_training_leaves_only_its_trees_behind(spark, mid_dir, scratch):
+    """The rows' state stays in memory, so disk doesn't fill up with the number of rounds."""
+    rows = classifier.labelled_training_rows(extract_features(datasets.history(spark, mid_dir)))
+    _, history = fit_boosted_forest(spark, rows, scratch, rounds=11, trees_per_round=1, max_depth=2)
+    assert history[10][2] < history[9][2] < history[8][2]  # also where the margins are computed anew
+    size = sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(scratch) for f in files)
+    assert size < 2 * rows.count()
