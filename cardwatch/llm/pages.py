@@ -1,11 +1,14 @@
-"""Main text of web pages: page structure first, then differences between neighbouring pages.
+"""Main text of web pages, by the differences between neighbouring pages.
 
 A page is read into lines, one for each block element. Menus, footers, adverts
-and the like are left out by their elements and class names, and lines inside an
-article or main element are its text. On pages without such an element, lines
-that also stand on the page with the nearest address of the same host belong to
-the site's template: both pages' lines are aligned by their longest common
-subsequence, and shared lines are deleted. Copies of a page are passed over.
+and the like are left out by their elements and class names. Each page is then
+compared with the one that has the nearest address of the same host: both pages'
+lines are aligned by their longest common subsequence. Lines that only this page
+has are its own, and shared lines belong to the site's template. Copies of a page
+are passed over.
+
+Articles may quote each other, so page structure has the last word: an article or
+main element with a line of the page's own is kept whole, and nothing outside it.
 """
 
 from __future__ import annotations
@@ -19,7 +22,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.storage import stored
 from cardwatch.llm.urls import url_host, url_path
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -56,16 +58,17 @@ def _marked(attrs: list[tuple[str, str | None]]) -> bool:
 
 
 class _Reader(HTMLParser):
-    """Collects (line, inside an article or main element)."""
+    """Collects (line, number of the article or main element around it, 0 outside of these)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # element, skipped, content
+        self.open: list[tuple[str, bool, int]] = []  # element, skipped, content
         self.parts: list[str] = []
-        self.lines: list[tuple[str, bool]] = []
+        self.lines: list[tuple[str, int]] = []
+        self.articles = 0
 
-    def _state(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
+    def _state(self) -> tuple[bool, int]:
+        return self.open[-1][1:] if self.open else (False, 0)
 
     def flush(self) -> None:
         line = " ".join("".join(self.parts).split())
@@ -84,7 +87,10 @@ class _Reader(HTMLParser):
             skipped = False  # whatever names it and its surroundings have, this is what the page is about
         elif not skipped and tag not in ("html", "body"):
             skipped = tag in SKIPPED or (tag == "header" and not content) or _marked(attrs)
-        self.open.append((tag, skipped, content or tag in CONTENT))
+        if tag in CONTENT and not content:
+            self.articles += 1
+            content = self.articles
+        self.open.append((tag, skipped, content))
 
     def _end_implied(self, tag: str) -> None:
         ended = IMPLIED_END.get(tag, "").split()
@@ -114,14 +120,33 @@ class _Reader(HTMLParser):
             self.parts.append(data)
 
 
-def page_lines(html: str | None) -> tuple[list[str], bool]:
-    """Lines of a page in order, and whether its structure says that they are its text."""
+def read_page(html: str | None) -> list[tuple[str, int]]:
+    """Lines of a page in order, each with the number of the article or main element around it (0: none)."""
     reader = _Reader()
     reader.feed(html if isinstance(html, str) else "")
     reader.close()
     reader.flush()
-    inside = [line for line, content in reader.lines if content]
-    return (inside, True) if inside else ([line for line, _ in reader.lines], False)
+    return reader.lines
+
+
+def page_lines(html: str | None) -> tuple[list[str], bool]:
+    """Lines of a page in order, and whether its structure says that they are its text."""
+    lines = read_page(html)
+    inside = [line for line, content in lines if content]
+    return (inside, True) if inside else ([line for line, _ in lines], False)
+
+
+def own_text(lines: list[str], articles: list[int], shared: set[int], quoted: set[str]) -> list[str]:
+    """The lines of a page's text, given which ones it has in common with its neighbour.
+
+    ``articles`` has the number of the article or main element around each line. Elements that
+    hold nothing but shared lines are left out, unless all do. Of a page without such elements,
+    shared lines stay only if they are ``quoted`` from the neighbour's article.
+    """
+    if any(articles):
+        own = {a for i, a in enumerate(articles) if a and i not in shared} or set(articles) - {0}
+        return [line for line, a in zip(lines, articles) if a in own]
+    return [line for i, line in enumerate(lines) if i not in shared or line in quoted]
 
 
 def shared_lines(one: list[str], other: list[str]) -> set[int]:
@@ -134,8 +159,10 @@ def shared_lines(one: list[str], other: list[str]) -> set[int]:
         high += 1
     places = set(range(low)) | set(range(len(one) - high, len(one)))
     number = {line: i for i, line in enumerate(dict.fromkeys(one + other))}
-    a = np.array([number[x] for x in one[low : len(one) - high]], np.int64)
     b = np.array([number[x] for x in other[low : len(other) - high]], np.int64)
+    common = set(other[low : len(other) - high])
+    at = [i for i in range(low, len(one) - high) if one[i] in common]
+    a = np.array([number[one[i]] for i in at], np.int64)
     if len(a) and len(b):
         best = np.zeros((len(a) + 1, len(b) + 1), np.int32)
         for i in range(len(a) - 1, -1, -1):  # the longest subsequence of a[i:] and b[j:]
@@ -144,7 +171,7 @@ def shared_lines(one: list[str], other: list[str]) -> set[int]:
         i = j = 0
         while best[i, j]:
             if a[i] == b[j]:
-                places.add(low + i)
+                places.add(at[i])
                 i, j = i + 1, j + 1
             elif best[i + 1, j] >= best[i, j + 1]:
                 i += 1
@@ -157,16 +184,18 @@ def nearly_equal(one: list[str], other: list[str]) -> bool:
     """Whether two pages are copies: all but a twentieth of the longer one's characters are in shared lines."""
     if one == other:
         return True
-    longer = max(sum(map(len, one)), sum(map(len, other)))
+    longer, found = max(sum(map(len, one)), sum(map(len, other))), set(other)
+    if sum(len(line) for line in one if line in found) < 0.95 * longer:
+        return False
     return sum(len(one[i]) for i in shared_lines(one, other)) >= 0.95 * longer
 
 
 def _without_template(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Delete the lines that each page shares with the nearest page that isn't its copy, given pages in order of host and path.
+    """The text of each page by its differences from the nearest page that isn't its copy, given pages in order of host and path.
 
     Copies stand next to each other and are compared with the pages around
     them. If a host has nothing but near copies, they are compared with each
-    other; equal pages keep all lines.
+    other; equal pages keep all lines. ``articles`` may be left out if no page has any.
     """
 
     def nearness(a, b) -> int:
@@ -187,16 +216,20 @@ def _without_template(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             partner = before if nearness(before, page) >= nearness(page, after) else after
             if nearness(page, partner) < 0:
                 partner = variant if page.lines == first.lines else first
-            lines = page.lines
+            shared, quoted = set(), set()
             if nearness(page, partner) >= 0:
-                gone = shared_lines(lines, partner.lines)
-                lines = [x for i, x in enumerate(lines) if i not in gone]
-            out.append((page.page_id, page.url, " ".join(lines)))
+                shared = shared_lines(page.lines, partner.lines)
+                quoted = {line for line, article in zip(partner.lines, partner.articles) if article}
+            out.append((page.page_id, page.url, " ".join(own_text(page.lines, page.articles, shared, quoted))))
         return pd.DataFrame(out, columns=["page_id", "url", "text"])
 
     before, copies = None, []
     for batch in batches:
-        for page in batch.assign(lines=[list(x) for x in batch["lines"]]).itertuples(index=False):
+        articles = batch["articles"] if "articles" in batch else [[0] * len(x) for x in batch["lines"]]
+        batch = batch.assign(lines=[list(x) for x in batch["lines"]], articles=articles)
+        blank = batch["lines"].str.len() == 0  # nothing can be told from them about their neighbours
+        yield batch.loc[blank, ["page_id", "url"]].assign(text="")
+        for page in batch[~blank].itertuples(index=False):
             if copies and not (nearness(copies[-1], page) >= 0 and nearly_equal(copies[-1].lines, page.lines)):
                 yield rows(before, copies, page)
                 before, copies = copies[-1], []
@@ -212,16 +245,14 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     key = pages.schema["page_id"].dataType.simpleString()
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [page_lines(html) for html in batch["html"]]
-            batch = batch.drop(columns="html")
-            batch["lines"], batch["certain"] = [x[0] for x in found], [x[1] or not x[0] for x in found]
-            yield batch
+    def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def read() -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                found = [read_page(html) for html in batch["html"]]
+                yield batch.drop(columns="html").assign(lines=[[x for x, _ in page] for page in found], articles=[[a for _, a in page] for page in found])
+
+        return _without_template(read())
 
     addressed = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "html")
-    lines = stored(addressed.mapInPandas(read, f"page_id {key}, url string, host string, path string, lines array<string>, certain boolean"), "lines")
-    certain = lines.where("certain").select("page_id", "url", F.array_join("lines", " ").alias("text"))
-    open_pages = lines.where("not certain").repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
-    rest = open_pages.mapInPandas(_without_template, f"page_id {key}, url string, text string")
-    return certain.unionByName(rest).withColumn("n_chars", F.length("text").cast("long"))
+    ordered = addressed.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
+    return ordered.mapInPandas(texts, f"page_id {key}, url string, text string").withColumn("n_chars", F.length("text").cast("long"))

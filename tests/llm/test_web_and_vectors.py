@@ -88,3 +88,19 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert got[6] == f"{('second story ' * 20).strip()} Visits: 9"
     assert got[7] == got[8] == f"Home About us {('only story ' * 20).strip()} Visits: 1 Imprint"
     assert all(r.text for r in pages.main_text(table).collect())
+
+
+def test_articles_that_stand_on_every_page_are_template(spark):
+    offer = "<article><p>Our offer</p></article>"
+
+    def page(story):
+        return f"<p>Home</p>{offer}<article><p>{story}</p><p>As we said before</p></article><p>Imprint</p>"
+
+    rows = [(i, f"http://a.example/x/{i}", page(f"story {i}")) for i in range(4)] + [(4, "http://b.example/", offer), (5, "http://b.example/1", None)]
+    table = spark.createDataFrame(rows, "page_id int, url string, html string").orderBy("page_id").coalesce(1)
+    read = table.selectExpr("page_id", "url", "split(url, '/')[2] host", "url path", "html").toPandas()
+    found = [pages.read_page(html) for html in read.html]
+    read["lines"], read["articles"] = [[x for x, _ in p] for p in found], [[a for _, a in p] for p in found]
+    got = {r.page_id: r.text for part in pages._without_template(iter([read[:3], read[3:]])) for r in part.itertuples()}
+    assert got == {i: f"story {i} As we said before" for i in range(4)} | {4: "Our offer", 5: ""}
+    assert {r.page_id for r in pages.main_text(table).collect()} == set(range(6))
