@@ -2,12 +2,15 @@ import os
 import uuid
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from cardwatch.models.boosted_forest import BoostedForestModel
 from cardwatch.operators.messages import parse_messages
 from cardwatch.plans import datasets, messages, streams
 from cardwatch.plans.datasets import table
 from cardwatch.plans.models import fit_on_history
+from cardwatch.schema import MODEL_FEATURES
 from cardwatch.streaming import inference
 
 
@@ -140,3 +143,17 @@ def test_tables_of_several_files_are_streamed_whole(spark, small_dir, scratch):
         datasets.table(spark, small_dir, name).repartition(2).write.parquet(os.path.join(scratch, f"{name}.parquet"))
     scored = streams.stream_features_and_score(spark, scratch)
     assert _multiset(scored, ["TRANSACTION_ID"]) == _multiset(datasets.new_transactions(spark, small_dir), ["TRANSACTION_ID"])
+
+
+def test_messages_of_one_file_are_scored_by_many_tasks(spark):
+    model = PipelineModel([BoostedForestModel(0.0, 0.1, [0.0] * len(MODEL_FEATURES), [])])
+    made_up = {"message_id": F.col("id"), "publish_time": F.lit(None).cast("timestamp"), "payload": F.lit("{}").cast("binary")}
+    received = spark.range(100).coalesce(1).select(*[c.alias(name) for name, c in made_up.items()])
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merged)
+    spark.conf.set(merged, "false")
+    try:
+        routed = inference.route_with_model(received, model).select("message_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(merged, before)
+    assert len(routed) == 100 and len({r["task"] for r in routed}) > 1
