@@ -7,7 +7,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from cardwatch.operators.features import extract_features
+from cardwatch.operators.features import customer_specs, extract_features
 from cardwatch.operators.windows import Trailing, add_trailing, rolling_avg, trailing_stats
 from cardwatch.schema import FEATURE_TABLE_NAMES, TX_SCHEMA
 
@@ -255,3 +255,22 @@ def test_extra_decimals_of_large_amounts(spark):
         else:
             with pytest.raises(Exception, match="more than 2 decimals"):
                 averaged.collect()
+
+
+def test_sums_of_large_and_negative_amounts_are_exact(spark):
+    day = datetime(2025, 4, 1, tzinfo=timezone.utc)
+    amounts = [-12.34, 0.07, 45035996273704.97, -1e18, 3e20, 0.01]
+    rows = [(i, day + timedelta(minutes=i), 7, a) for i, a in enumerate(amounts)]
+    df = spark.createDataFrame(rows, "id long, TX_DATETIME timestamp, k long, v double")
+    got = {r.id: r.avg_value for r in rolling_avg(df, "k", "v", 86400, scale=2).collect()}
+    for i in range(len(amounts)):
+        cents = sum(round(Fraction(a) * 100) for a in amounts[: i + 1])
+        assert got[i] == float(cents) / (i + 1) / 100
+
+
+def test_each_running_total_is_computed_once(spark):
+    """Three windows of a customer need four running totals of five measures, not one for every place where a column uses them."""
+    tx = spark.createDataFrame([], TX_SCHEMA)
+    stats = trailing_stats(tx, "CUSTOMER_ID", customer_specs())
+    plan = stats._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("windowspecdefinition") == 20
